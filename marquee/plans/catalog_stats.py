@@ -23,6 +23,7 @@ from marquee.operators.profiling import (
     mode_non_null,
     mode_with_nulls,
 )
+from marquee.operators.models import split_bucket
 from marquee.plans.titles import GENRE_SEPARATOR, catalog_from_raw, raw_exports
 
 NUMERIC = ("numVotes", "startYear", "runtimeMinutes", "averageRating", "isAdult")
@@ -128,12 +129,6 @@ def people_tokens(cat: DataFrame) -> DataFrame:
     )
 
 
-def split_bucket(key: Column, seed: int = SPLIT_SEED) -> Column:
-    """A number in [0, 1) from the MD5 of ``seed:key``: depends on the key and seed only."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(16**13))
-
-
 def keyed_split(df: DataFrame, key: str = "tconst", test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``part`` ('train' or 'test'); reruns, reordering or new rows never move a key."""
     return df.withColumn("part", F.when(split_bucket(F.col(key), seed) < test_share, F.lit("test")).otherwise(F.lit("train")))
