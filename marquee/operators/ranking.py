@@ -32,7 +32,9 @@ def rank_top(
     """Rows ranked ``k`` or better by ``value`` descending (NULL values rank last).
 
     ``method`` is ``rank`` (gaps after ties), ``dense_rank`` (no gaps; all ties
-    kept) or ``row_number`` (positions, ties broken by ``tiebreak``).
+    kept) or ``row_number`` (positions, ties broken by ``tiebreak``).  A
+    tie-breaker given to ``rank`` or ``dense_rank`` splits ties, so leave it
+    empty there unless that is intended.
     """
     order = [F.col(value).desc_nulls_last(), *tiebreak]
     w = Window.orderBy(*order)

@@ -259,10 +259,14 @@ def studio_ranking(movies: DataFrame) -> DataFrame:
 def leaderboards(movies: DataFrame) -> DataFrame:
     """Six top-10 lists of lead actors and actresses by film count, mean gross and mean rating."""
     leads = movies.where(F.col("category").isin("actor", "actress"))
+    # Means are ranked exactly: gross is integral, and the cleaned rating has two
+    # decimals, so both are summed as integers and divided once.  Equal means
+    # then give equal doubles and tie, whatever the order of summation.
+    hundredths = F.round(F.col("imdb_averageRating") * 100).cast("bigint")
     per_person = leads.groupBy("category", "primaryName").agg(
         F.count(F.lit(1)).cast("double").alias("count"),
-        F.avg("lifetime_gross").alias("gross"),
-        F.avg("imdb_averageRating").alias("rating"),
+        (F.sum("lifetime_gross").cast("double") / F.count("lifetime_gross")).alias("gross"),
+        (F.sum(hundredths).cast("double") / F.count(hundredths) / 100).alias("rating"),
     )
     specs = [
         ("actor", "count", "row_number"),
@@ -275,7 +279,8 @@ def leaderboards(movies: DataFrame) -> DataFrame:
     lists = []
     for cat, measure, method in specs:
         group = per_person.where(F.col("category") == cat).select("primaryName", F.col(measure).alias("value"))
-        ranked = rank_top(group, "value", LEADERBOARD_SIZE, method, [F.col("primaryName").asc_nulls_last()])
+        tiebreak = [F.col("primaryName").asc_nulls_last()] if method == "row_number" else []
+        ranked = rank_top(group, "value", LEADERBOARD_SIZE, method, tiebreak)
         lists.append(ranked.select(F.lit(f"{cat}_{measure}").alias("list_name"), "primaryName", "value", F.col("rank").cast("int")))
     out = lists[0]
     for part in lists[1:]:
