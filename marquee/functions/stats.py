@@ -21,7 +21,8 @@ def pearson(x, y) -> Column:
     sxy = F.regr_sxy(yc, xc)
     denom = F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc))
     r = F.try_divide(sxy, F.when(denom > 0, denom))
-    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    # Clamp rounding excess into [-1, 1]; greatest/least skip NULLs, so guard NULL first.
+    return F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
 
 def sample_variance(c) -> Column:
