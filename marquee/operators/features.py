@@ -108,8 +108,9 @@ def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     distributed global sort: each sorted partition counts its rows, a running
     sum over the per-partition counts (one row per partition) gives each
     partition's offset, and a row's code is its offset plus its position in
-    the partition.  The sorted table is checkpointed first, because range
-    partitioning samples its bounds and must be seen identically by both uses.
+    the partition.  Partition ids and positions are stored with the sorted
+    table before use, because range partitioning samples its bounds and a
+    recomputation could cut the ranges differently.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
     counts = (
@@ -124,7 +125,8 @@ def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             "*",
             F.spark_partition_id().alias("_pid"),
             (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_pos"),
-        )
+        ),
+        "frequency-codes",
     )
     per_partition = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = per_partition.select(

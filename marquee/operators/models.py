@@ -96,7 +96,7 @@ def kmeans_cluster(
     """
     cols = list(cols)
     assembled = VectorAssembler(inputCols=cols, outputCol="_km_features").transform(df)
-    model = KMeans(k=k, seed=seed, featuresCol="_km_features").fit(assembled)
+    model = KMeans(k=k, seed=seed, featuresCol="_km_features", maxIter=100, tol=0.0).fit(assembled)
     centers = {i: list(map(float, c)) for i, c in enumerate(model.clusterCenters())}
     for _ in range(max_refinements):
         assigned = df.withColumn(out, _nearest(cols, centers))

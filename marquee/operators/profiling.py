@@ -8,8 +8,11 @@ two partially combined levels, so no column's values are gathered in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -167,9 +170,32 @@ def corr_with_target(df: DataFrame, cols: Sequence[str], target: str, nulls: str
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "pairwise") -> DataFrame:
-    """All-pairs Pearson matrix as (col_a, col_b, r) over the upper triangle, in column order."""
+    """All-pairs Pearson matrix as (col_a, col_b, r) over the upper triangle, in column order.
+
+    With ``pairwise`` NULL handling every pair has its own rows, so each pair
+    is its own guarded aggregate.  With ``listwise`` or ``zero`` all pairs share
+    the same rows and the matrix comes from Spark ML's correlation: one pass
+    for the means and one BLAS pass accumulating the centered Gramian (k² sums
+    per task, combined in a tree).  Only the k×k matrix reaches the driver.
+    """
+    cols = list(cols)
     pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    return corr_pairs(df, pairs, nulls).select("col_a", "col_b", "r")
+    if nulls == "pairwise":
+        return corr_pairs(df, pairs, nulls).select("col_a", "col_b", "r")
+    src = _prepare_nulls(df, cols, nulls)
+    spark = df.sparkSession
+    schema = "col_a string, col_b string, r double"
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(src).select("_v")
+    if vectors.limit(2).count() < 2:
+        return spark.createDataFrame([(a, b, None) for a, b in pairs], schema)
+    matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    position = {c: i for i, c in enumerate(cols)}
+
+    def value(a: str, b: str) -> float | None:
+        r = float(matrix[position[a], position[b]])
+        return None if math.isnan(r) else max(-1.0, min(1.0, r))
+
+    return spark.createDataFrame([(a, b, value(a, b)) for a, b in pairs], schema)
 
 
 def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -24,6 +24,7 @@ from marquee.operators.profiling import (
     mode_with_nulls,
 )
 from marquee.operators.models import split_bucket
+from marquee.session import materialize
 from marquee.plans.titles import GENRE_SEPARATOR, catalog_from_raw, raw_exports
 
 NUMERIC = ("numVotes", "startYear", "runtimeMinutes", "averageRating", "isAdult")
@@ -181,20 +182,25 @@ def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_info_of(catalog(spark, data_dir))
 
 
+def stored_catalog(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """The catalog's listed columns written once, for jobs that fit on it and then apply the fit."""
+    return materialize(catalog(spark, data_dir).select(*columns), "catalog")
+
+
 def impute_catalog_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imputed(catalog(spark, data_dir))
+    return imputed(stored_catalog(spark, data_dir, ("tconst", *IMPUTED)))
 
 
 def standardized_catalog_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardized(imputed(catalog(spark, data_dir)))
+    return standardized(materialize(imputed(stored_catalog(spark, data_dir, ("tconst", *IMPUTED))), "imputed"))
 
 
 def label_encoded_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoded_categories(catalog(spark, data_dir))
+    return encoded_categories(stored_catalog(spark, data_dir, ("tconst", *ENCODED_CATEGORIES)))
 
 
 def one_hot_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_hot_slots(catalog(spark, data_dir).select("tconst", "category"), "category")
+    return one_hot_slots(stored_catalog(spark, data_dir, ("tconst", "category")), "category")
 
 
 def genre_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

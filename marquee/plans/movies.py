@@ -18,6 +18,7 @@ from marquee.operators.profiling import column_summary, corr_matrix, corr_pairs,
 from marquee.operators.ranking import rank_top, top_by_avg
 from marquee.operators.joins import rows_of_top_groups
 from marquee.plans import box_office, lens, titles
+from marquee.session import materialize
 from marquee.sources.files import write_csv, write_csv_single
 
 FINAL_COLUMNS = (
@@ -187,6 +188,9 @@ def encode_features(analysis: DataFrame) -> DataFrame:
             "releaseMonth": F.col("releaseMonth").cast("string"),
         }
     )
+    # Fitting the codes and applying them both read the rows: store them once
+    # instead of recomputing the three-source merge for each use.
+    src = materialize(src, "analysis-rows")
     encoded, _ = label_encode(src, [c for c, _ in ENCODED], "_code")
     exprs = {name: F.col(f"{c}_code") for c, name in ENCODED}
     exprs.update({name: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c, name in NUMERIC})
@@ -423,7 +427,8 @@ def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corr_matrix(feature_table(spark, data_dir), list(FEATURES))
+    # The feature table has no NULLs, so all pairs share all rows.
+    return corr_matrix(feature_table(spark, data_dir), list(FEATURES), nulls="listwise")
 
 
 def feature_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:

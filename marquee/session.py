@@ -40,13 +40,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable checkpoint storage and return the re-read frame.
-
-    Used where a plan holds a non-deterministic step (a range-partitioned sort
-    whose bounds come from sampling) that must be seen identically by two
-    consumers, and to cut long lineages.  Survives executor loss because the
-    data sits in the shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and return the re-read table.
+
+    Used where a plan holds a step that must be seen identically by several
+    consumers (a range-partitioned sort samples its bounds; model fitting
+    reads its input many times) and to cut long lineages.  One pass writes the
+    data; every consumer then reads the stored columns, and a lost executor
+    re-reads files instead of recomputing the upstream joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
