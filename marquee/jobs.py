@@ -32,6 +32,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "box_office_parsed": box_office.box_office_parsed,
     "studio_blockbuster_counts": box_office.studio_blockbuster_counts,
     "gross_mean_over_all_rows": box_office.gross_mean_over_all_rows,
+    "box_office_gross_profile": box_office.box_office_gross_profile,
+    "blockbuster_title_labels": box_office.blockbuster_title_labels,
     # title database
     "build_title_catalog": titles.build_title_catalog,
     "titles_typed": titles.titles_typed,
@@ -48,6 +50,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "movie_tag_sets": lens.movie_tag_sets,
     "keyword_tag_counts": lens.keyword_tag_counts,
     "tag_token_counts": lens.tag_token_counts,
+    "site_catalog_value_counts": lens.site_catalog_value_counts,
+    "site_catalog_numeric_profile": lens.site_catalog_numeric_profile,
     # merged movie tables and analyses
     "merge_movie_sources": movies.merge_movie_sources,
     "merge_movie_sources_wide": movies.merge_movie_sources_wide,

@@ -75,6 +75,40 @@ def gross_means(clean: DataFrame) -> DataFrame:
     )
 
 
+def gross_profile(clean: DataFrame, rel_error: float = 0.001) -> DataFrame:
+    """One row profiling lifetime gross: counts, mean over all rows, approximate median, mode, spread.
+
+    The median is within ``rel_error`` rank error (a fixed-size sketch, sized
+    well inside the 1% a profile needs, since the sketch can exceed its
+    nominal error on small inputs); the mode
+    is the most frequent present gross, ties to the smaller value.
+    """
+    gross = F.col("lifetime_gross")
+    stats = clean.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(gross).alias("n_gross"),
+        F.try_divide(F.sum(gross).cast("double"), F.count(F.lit(1))).alias("mean_over_all_rows"),
+        F.percentile_approx(gross, 0.5, max(1, int(round(1 / rel_error)))).alias("median_approx"),
+        F.stddev_samp(gross).alias("stddev"),
+        F.var_samp(gross).alias("variance"),
+    )
+    counts = clean.where(gross.isNotNull()).groupBy(gross).agg(F.count(F.lit(1)).alias("n"))
+    best = counts.agg(F.min(F.struct((-F.col("n")).alias("neg_n"), gross.alias("value"))).alias("m")).first()["m"]
+    mode, mode_count = (None, 0) if best is None else (best["value"], -best["neg_n"])
+    return stats.select(
+        "n_rows", "n_gross", "mean_over_all_rows", "median_approx",
+        F.lit(mode).cast("bigint").alias("mode"), F.lit(mode_count).cast("bigint").alias("mode_count"), "stddev", "variance",
+    )
+
+
+def blockbuster_labels(clean: DataFrame) -> DataFrame:
+    """Each cleaned record with, per major studio, its title when that studio grossed over 70 million."""
+    big = F.col("lifetime_gross") > BLOCKBUSTER_GROSS
+    return clean.withColumns(
+        {f"{studio.rstrip('.')}_over_70m": F.when(big & (F.col("studio") == studio), F.col("title")) for studio in MAJOR_STUDIOS}
+    )
+
+
 def write_clean_box_office(lines: DataFrame, path: str) -> None:
     """Write the cleaned records as one CSV file with header."""
     write_csv_single(clean_records(lines), path)
@@ -101,3 +135,11 @@ def studio_blockbuster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_mean_over_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return gross_means(clean_box_office(spark, data_dir))
+
+
+def box_office_gross_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gross_profile(clean_box_office(spark, data_dir))
+
+
+def blockbuster_title_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blockbuster_labels(clean_box_office(spark, data_dir))

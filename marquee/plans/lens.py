@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import round_half_up, truncate_to_int
-from marquee.operators.aggregates import group_collect_set, keyword_line_counts, token_line_counts
+from marquee.operators.aggregates import group_collect_set, keyword_line_counts, long_form, token_line_counts
 from marquee.operators.cleaning import dedupe_by_key, split_date_parts
 from marquee.sources.files import read_csv_typed, read_table, write_csv
 
@@ -27,6 +27,9 @@ MOVIES_SCHEMA = "movieId bigint, title string, genres string"
 RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
 TAGS_SCHEMA = "userId bigint, movieId bigint, tag string, timestamp bigint"
 LOWERCASED = ("title", "genres", "contentRating", "mediaType")
+# Columns of the ingested site catalog profiled before cleaning.
+PROFILED_CATEGORIES = ("mediaType", "contentRating", "releaseDate", "genres")
+PROFILED_NUMBERS = ("imdb_averageRating", "smallLensRatingCount", "smallLensRatingAvg", "smallLensTagCount")
 ROUNDED = ("imdb_averageRating", "smallLensRatingAvg")
 
 
@@ -119,6 +122,28 @@ def tag_sets(tags: DataFrame) -> DataFrame:
     return group_collect_set(tags, "movieId", "tag", "tags").withColumn("n_tags", F.size("tags"))
 
 
+def catalog_value_counts(ingested: DataFrame) -> DataFrame:
+    """(column_name, value, n) for each profiled categorical column, NULL kept as its own value."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in PROFILED_CATEGORIES])
+    return ingested.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def catalog_numeric_profile(ingested: DataFrame, rel_error: float = 0.001) -> DataFrame:
+    """Per profiled numeric column: present values, mean, approximate median and sample deviation."""
+    accuracy = max(1, int(round(1 / rel_error)))
+    aggs = []
+    for i, c in enumerate(PROFILED_NUMBERS):
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.percentile_approx(x, 0.5, accuracy).alias(f"q{i}"), F.stddev_samp(x).alias(f"s{i}")]
+    return long_form(
+        ingested.agg(*aggs),
+        [
+            {"column_name": F.lit(c), "n_values": F.col(f"n{i}"), "mean": F.col(f"m{i}"), "median_approx": F.col(f"q{i}"), "stddev": F.col(f"s{i}")}
+            for i, c in enumerate(PROFILED_NUMBERS)
+        ],
+    )
+
+
 def write_site_catalog(tables: dict[str, DataFrame], path: str, clean: bool = True) -> None:
     """Write the (cleaned) site catalog as a CSV folder with header."""
     write_csv(catalog_from_tables(tables, clean), path)
@@ -166,3 +191,11 @@ def keyword_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_line_counts(read_table(spark, data_dir, "lens_tags"), "tag", TAG_KEYWORDS)
+
+
+def site_catalog_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_value_counts(catalog_from_tables(site_tables(spark, data_dir), clean=False))
+
+
+def site_catalog_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_numeric_profile(catalog_from_tables(site_tables(spark, data_dir), clean=False))
