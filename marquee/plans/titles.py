@@ -90,7 +90,22 @@ def title_catalog(
 
 
 def catalog_from_raw(exports: dict[str, DataFrame]) -> DataFrame:
-    clean = without_markers(exports)
+    """The catalog from exports that still carry the ``\\N`` marker.
+
+    The selective filters are applied to the raw columns first, where they
+    reach the Parquet scan as pushed-down predicates; after marker conversion
+    each column is a CASE expression that a scan cannot evaluate.  The marker
+    never equals the kept title types or the lead ordering, so results are
+    the same.
+    """
+    marker = TSV_NULL_MARKER
+    raw = dict(exports)
+    raw["title_basics"] = raw["title_basics"].where(
+        F.col("titleType").isin(list(CATALOG_TITLE_TYPES)) & (F.col("primaryTitle") != marker)
+    )
+    raw["title_ratings"] = raw["title_ratings"].where(F.col("averageRating") != marker)
+    raw["title_principals"] = raw["title_principals"].where(F.col("ordering") == LEAD_ORDERING)
+    clean = without_markers(raw)
     return title_catalog(*(clean[n] for n in EXPORTS))
 
 
