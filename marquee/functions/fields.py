@@ -37,6 +37,19 @@ def fixed_field(c, start: int, end: int, pattern: str) -> Column:
     return F.when((F.length(col) >= end) & piece.rlike(pattern), piece)
 
 
+def parse_fixed_width(lines, layout: dict, col: str = "line"):
+    """Lines to typed columns from a layout ``{name: (start, end, pattern, type)}``.
+
+    Positions are zero-based ``[start, end)``; a field shorter than ``end`` or
+    not matching its pattern is NULL, never an error.
+    """
+    line = F.col(col)
+    return lines.select(
+        line.alias(col),
+        *[fixed_field(line, start, end, pattern).cast(kind).alias(name) for name, (start, end, pattern, kind) in layout.items()],
+    )
+
+
 # ---------------------------------------------------------------- plain split
 
 
@@ -55,6 +68,16 @@ def plain_fields(c) -> Column:
     )
 
 
+def parse_delimited(lines, positions: dict, col: str = "line"):
+    """Lines to ``n_fields`` and positional columns ``{name: index}`` with plain comma splitting."""
+    fields = plain_fields(F.col(col))
+    return lines.select(
+        F.col(col).alias(col),
+        F.size(fields).alias("n_fields"),
+        *[F.get(fields, i).alias(name) for name, i in positions.items()],
+    )
+
+
 # ---------------------------------------------------------------- quoted CSV
 
 # One field per match, each preceded by a comma (a comma is put in front of the
@@ -90,3 +113,13 @@ def nonempty_field_at(fields: Column, index: int) -> Column:
     """Zero-based field, NULL when absent or empty."""
     f = F.get(fields, index)
     return F.when(f != "", f)
+
+
+def parse_quoted(lines, names, col: str = "line"):
+    """Lines to ``n_fields`` and the named leading fields (empty as NULL), honouring double quotes."""
+    fields = quoted_fields(F.col(col))
+    return lines.select(
+        F.col(col).alias(col),
+        F.size(fields).alias("n_fields"),
+        *[nonempty_field_at(fields, i).alias(name) for i, name in enumerate(names)],
+    )

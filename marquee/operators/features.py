@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler, Word2Vec
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -182,6 +183,40 @@ def one_hot_slots(df: DataFrame, col: str, fill: str = "unknown") -> DataFrame:
     ).drop(f"{col}_code")
 
 
+def minmax_then_standardize(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict]:
+    """Min-max scaling followed by a population z-score, which equals the z-score alone."""
+    return population_zscore(df, cols)
+
+
+def one_hot_encode(
+    df: DataFrame, cols: Sequence[str], handle_invalid: str = "error", drop_last: bool = True, suffix: str = "_vec"
+) -> tuple[DataFrame, PipelineModel]:
+    """Category to indicator vector with Spark ML (frequency-ordered index, then one-hot).
+
+    With ``handle_invalid='keep'`` NULL and unseen labels get their own index
+    and slot.  Suited to categories of modest cardinality; the fitted
+    vocabulary is held by the model.
+    """
+    stages = []
+    for c in cols:
+        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_index", stringOrderType="frequencyDesc", handleInvalid=handle_invalid))
+    stages.append(
+        OneHotEncoder(
+            inputCols=[f"{c}_index" for c in cols], outputCols=[f"{c}{suffix}" for c in cols], dropLast=drop_last, handleInvalid=handle_invalid
+        )
+    )
+    model = Pipeline(stages=stages).fit(df)
+    return model.transform(df), model
+
+
+def multi_label_binarize(df: DataFrame, col: str, pattern: str = r",\s*", out: str | None = None) -> tuple[DataFrame, object]:
+    """A delimited label list to a 0/1 vector over the fitted labels (NULL list gives all zeros)."""
+    labels = F.coalesce(F.array_distinct(F.split(F.col(col), pattern, -1)), F.array().cast("array<string>"))
+    src = df.withColumn(f"{col}_labels", labels)
+    model = CountVectorizer(inputCol=f"{col}_labels", outputCol=out or f"{col}_vec", binary=True).fit(src)
+    return model.transform(src), model
+
+
 def multi_label_pairs(df: DataFrame, key: str, col: str, pattern: str = r",\s*", out: str = "label") -> DataFrame:
     """(key, label) pairs of a delimited multi-label column, each pair once; NULL gives none."""
     labels = F.array_distinct(F.split(F.col(col), pattern, -1))

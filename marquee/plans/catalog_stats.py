@@ -139,7 +139,8 @@ def keyed_split(df: DataFrame, key: str = "tconst", test_share: float = TEST_SHA
 
 
 def profile_title_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile(catalog(spark, data_dir))
+    # The report runs about ten aggregations over the catalog: build it once.
+    return profile(stored_catalog(spark, data_dir, tuple(dict.fromkeys(("tconst", *NUMERIC, *TEXT)))))
 
 
 def catalog_rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

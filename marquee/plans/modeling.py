@@ -108,8 +108,14 @@ def rating_model(cat: DataFrame, estimator: str) -> tuple[DataFrame, object, obj
     return metrics, features, model
 
 
-def people_embeddings(cat: DataFrame, min_count: int = 1) -> DataFrame:
-    """Per title and token column, the mean Word2Vec vector (50 values) of its tokens."""
+def people_embeddings(cat: DataFrame, min_count: int = WORD2VEC_MIN_COUNT) -> DataFrame:
+    """Per title and token column, the mean Word2Vec vector (50 values) of its known tokens.
+
+    ``min_count`` bounds the vocabulary (and the model the driver holds) to
+    people credited at least that often; rarer tokens contribute nothing and a
+    title with none gets a zero vector.  A column with no token that frequent
+    has no rows.
+    """
     rows = materialize(people_tokens(cat))
     parts = max(1, cat.sparkSession.sparkContext.defaultParallelism)
     out = None
@@ -121,6 +127,8 @@ def people_embeddings(cat: DataFrame, min_count: int = 1) -> DataFrame:
             "tconst", F.lit(c.removesuffix("_tokens")).alias("column_name"), vector_to_array("vec").alias("embedding")
         )
         out = part if out is None else out.unionByName(part)
+    if out is None:
+        return cat.sparkSession.createDataFrame([], "tconst string, column_name string, embedding array<double>")
     return out
 
 

@@ -275,3 +275,26 @@ def test_results_survive_repartitioning(spark, data_root, n_partitions):
     base = aggregates.record_shape_counts(lines).first()
     again = aggregates.record_shape_counts(lines.repartition(n_partitions)).first()
     assert base == again
+
+
+def test_generic_line_parsers(spark):
+    from marquee.functions.fields import parse_delimited, parse_fixed_width, parse_quoted
+
+    df = spark.createDataFrame([("ab12,x",), ('"q,1",,z',), ("",)], "line string")
+    fixed = parse_fixed_width(df, {"tag": (0, 2, r"^[a-z]+$", "string"), "num": (2, 4, r"^[0-9]+$", "int")}).collect()
+    assert [(r["tag"], r["num"]) for r in fixed] == [("ab", 12), (None, None), (None, None)]
+    plain = parse_delimited(df, {"second": 1}).collect()
+    assert [(r["n_fields"], r["second"]) for r in plain] == [(2, "x"), (4, "1\""), (1, None)]
+    quoted = parse_quoted(df, ["a", "b", "c"]).collect()
+    assert [(r["n_fields"], r["a"], r["b"], r["c"]) for r in quoted] == [(2, "ab12", "x", None), (3, "q,1", None, "z"), (1, None, None, None)]
+
+
+def test_ml_encoders(spark):
+    df = spark.createDataFrame([("a", "x, y"), ("a", "y"), ("b", None), ("c", "x")], "cat string, genres string")
+    encoded, _ = features.one_hot_encode(df, ["cat"])
+    sizes = {r["cat"]: (r["cat_vec"].size, list(r["cat_vec"].indices)) for r in encoded.collect()}
+    assert sizes["a"] == (2, [0]) and sizes["c"][1] == []
+    binarized, model = features.multi_label_binarize(df, "genres")
+    vocab = model.vocabulary
+    rows = {r["cat"] + str(i): sorted(vocab[j] for j in r["genres_vec"].indices) for i, r in enumerate(binarized.collect())}
+    assert rows == {"a0": ["x", "y"], "a1": ["y"], "b2": [], "c3": ["x"]}
