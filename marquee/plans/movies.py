@@ -138,6 +138,44 @@ def merge_final(wide: DataFrame) -> DataFrame:
     return dedupe_by_key(wide.select(*FINAL_COLUMNS), ["imdbId"], ordered)
 
 
+# Columns of the final table by source, in the order the survivor rule compares them.
+FINAL_BOX_OFFICE = ("title", "studio", "lifetime_gross")
+FINAL_SITE = (
+    "imdbId",
+    "imdb_bestRating",
+    "imdb_worstRating",
+    "imdb_averageRating",
+    "contentRating",
+    "smallLensRatingCount",
+    "smallLensRatingAvg",
+    "genres",
+    "releaseYear",
+    "releaseMonth",
+)
+FINAL_CATALOG = ("numVotes", "directors", "category", "primaryName", "runtimeMinutes")
+
+
+def merge_final_from_sources(box: DataFrame, site: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The final table without building the fan-out: same rows as ``merge_final(merge_wide(...))``.
+
+    The survivor rule compares box-office columns first (gross descending,
+    then title and studio), then site columns; the catalog row is fixed per
+    id.  So the survivor pairs the best box-office record of the title with
+    the best site record of the id.  Both are chosen by partially aggregated
+    ``min`` over structs before joining, so a title or id repeated a million
+    times never produces a million pairs.
+    """
+    best_box = dedupe_by_key(
+        box.where(F.col("title").isNotNull()).select(*FINAL_BOX_OFFICE), ["title"], [("lifetime_gross", "desc"), "studio"]
+    )
+    best_site = dedupe_by_key(site.where(F.col("imdbId").isNotNull()).select(*FINAL_SITE), ["imdbId"], list(FINAL_SITE[1:]))
+    titles_by_id = catalog.select(F.col("tconst").alias("_tconst"), F.col("primaryTitle").alias("_primary"), *FINAL_CATALOG)
+    joined = best_site.join(titles_by_id, F.col("imdbId") == F.col("_tconst"), "inner").join(
+        best_box, F.col("_primary") == F.col("title"), "inner"
+    )
+    return joined.select(*FINAL_COLUMNS)
+
+
 def analysis_rows(wide: DataFrame) -> DataFrame:
     """The wide merge reduced to the 21 analysis columns, exact duplicates removed."""
     return wide.select(*ANALYSIS_COLUMNS).distinct()
@@ -156,16 +194,16 @@ def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_final(wide_table(spark, data_dir))
+    return merge_final_from_sources(*source_tables(spark, data_dir))
 
 
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis_rows(wide_table(spark, data_dir))
 
 
-def write_final_table(wide: DataFrame, path: str) -> None:
+def write_final_table(box: DataFrame, site: DataFrame, catalog: DataFrame, path: str) -> None:
     """Write the final movie table as a CSV folder with header, replacing any previous one."""
-    write_csv(merge_final(wide), path, mode="overwrite")
+    write_csv(merge_final_from_sources(box, site, catalog), path, mode="overwrite")
 
 
 def write_analysis_table(wide: DataFrame, path: str) -> None:

@@ -298,3 +298,11 @@ def test_ml_encoders(spark):
     vocab = model.vocabulary
     rows = {r["cat"] + str(i): sorted(vocab[j] for j in r["genres_vec"].indices) for i, r in enumerate(binarized.collect())}
     assert rows == {"a0": ["x", "y"], "a1": ["y"], "b2": [], "c3": ["x"]}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_final_table_equals_survivors_of_the_fanout(spark, data_root, folder):
+    box, site, catalog = movies.source_tables(spark, f"{data_root}/{folder}")
+    direct = movies.merge_final_from_sources(box, site, catalog)
+    via_wide = movies.merge_final(movies.merge_wide(box, site, catalog))
+    assert_same_rows([tuple(r) for r in direct.collect()], [tuple(r) for r in via_wide.collect()])
