@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.stats import lower_median
+from marquee.operators.joins import join_spreading_nulls
 from marquee.session import materialize
 
 # --------------------------------------------------------------- imputation
@@ -160,7 +161,7 @@ def label_encode(
     out = df
     for c in cols:
         lookup = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        out = out.join(lookup, out[c].cast("string") == lookup[f"_v_{c}"], "left")
+        out = join_spreading_nulls(out, lookup, c, f"_v_{c}", "left")
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_code_{c}"), F.lit(n_labels.get(c, 0))).cast("double"))
         out = out.drop(f"_v_{c}", f"_code_{c}")
     return out, codes

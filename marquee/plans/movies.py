@@ -16,7 +16,7 @@ from marquee.operators.cleaning import dedupe_by_key
 from marquee.operators.features import label_encode, minmax_scale, population_zscore
 from marquee.operators.profiling import column_summary, corr_matrix, corr_pairs, histogram
 from marquee.operators.ranking import rank_top, top_by_avg
-from marquee.operators.joins import rows_of_top_groups
+from marquee.operators.joins import join_spreading_nulls, rows_of_top_groups
 from marquee.plans import box_office, lens, titles
 from marquee.session import materialize
 from marquee.sources.files import write_csv, write_csv_single
@@ -380,7 +380,7 @@ def title_fanout(box: DataFrame, catalog: DataFrame) -> DataFrame:
 def unmatched_ids(site: DataFrame, catalog: DataFrame) -> DataFrame:
     """Site movies whose imdbId is NULL or matches no catalog title, with the reason."""
     keys = catalog.select(F.col("tconst").alias("_tconst")).distinct()
-    missing = site.join(keys, F.col("imdbId") == F.col("_tconst"), "left_anti")
+    missing = join_spreading_nulls(site, keys, "imdbId", "_tconst", "left_anti")
     return missing.select(
         "movieId", "imdbId", F.when(F.col("imdbId").isNull(), F.lit("null_id")).otherwise(F.lit("no_title")).alias("reason")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import lenient_int
 from marquee.operators.aggregates import value_counts
 from marquee.operators.cleaning import numeric_coercion_report, sentinel_to_null
+from marquee.operators.joins import join_spreading_nulls
 from marquee.operators.profiling import missing_counts
 from marquee.sources.files import TSV_NULL_MARKER, read_table, read_tsv, write_csv
 
@@ -72,19 +73,21 @@ def title_catalog(
     Inputs have NULL for missing values.  Filters run before the joins: the
     title type and title test prune the largest side, and only ``ordering``
     1 credits (a pushed-down equality) reach the credit join.  The three joins
-    on ``tconst`` share one hash partitioning; only the name lookup re-keys.
+    on ``tconst`` share one hash partitioning; only the name lookup re-keys,
+    with NULL person keys spread rather than sent to one task.
     Keys are unique per export, so no join multiplies rows.
     """
     titles = basics.where(F.col("titleType").isin(list(CATALOG_TITLE_TYPES)) & F.col("primaryTitle").isNotNull())
     rated = ratings.where(F.col("averageRating").isNotNull()).select("tconst", "averageRating", "numVotes")
     lead = principals.where(F.col("ordering") == LEAD_ORDERING).select("tconst", "nconst", "category")
-    people = names.select("nconst", "primaryName")
-    joined = (
+    people = names.select(F.col("nconst").alias("_person"), "primaryName")
+    by_title = (
         titles.join(rated, "tconst", "inner")
         .join(crew.select("tconst", "directors", "writers"), "tconst", "left")
         .join(lead, "tconst", "left")
-        .join(people, "nconst", "left")
     )
+    # Titles without a lead credit share a NULL person key: spread them.
+    joined = join_spreading_nulls(by_title, people, "nconst", "_person", "left").drop("_person")
     typed = joined.withColumns({c: lenient_int(c) for c in CATALOG_INT_COLUMNS})
     return typed.select(*CATALOG_COLUMNS)
 
