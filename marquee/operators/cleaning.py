@@ -93,7 +93,7 @@ def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def numeric_coercion_report(df: DataFrame, missing_marker: str | None = r"\N") -> DataFrame:
-    """Per string column: present values, values that are not decimal numbers, and the verdict.
+    """Per string column: present values, values that are not decimal numbers, and the decision.
 
     One aggregate pass computes all columns; the result has one row per column:
     ``column_name, n_present, n_unconvertible, is_numeric``.
@@ -123,8 +123,8 @@ def coerce_numeric(df: DataFrame, missing_marker: str | None = r"\N") -> DataFra
 
     Needs one small aggregate (one row) to decide, then a single projection.
     """
-    verdicts = numeric_coercion_report(df, missing_marker).collect()
-    numeric = {r["column_name"] for r in verdicts if r["is_numeric"]}
+    decisions = numeric_coercion_report(df, missing_marker).collect()
+    numeric = {r["column_name"] for r in decisions if r["is_numeric"]}
     return df.withColumns({n: F.when(F.trim(F.col(n)).rlike(DECIMAL_TEXT), F.trim(F.col(n)).try_cast("double")) for n in numeric})
 
 

@@ -1,4 +1,4 @@
--- Per title-export column: present values, values that are not decimal numbers, verdict.
+-- Per title-export column: present values, values that are not decimal numbers, and whether all convert.
 SELECT 'tconst' AS column_name, count(*) FILTER (WHERE tconst IS NOT NULL AND tconst <> '\N') AS n_present,
        count(*) FILTER (WHERE tconst IS NOT NULL AND tconst <> '\N' AND NOT regexp_matches(trim(tconst), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')) AS n_unconvertible,
        count(*) FILTER (WHERE tconst IS NOT NULL AND tconst <> '\N' AND NOT regexp_matches(trim(tconst), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')) = 0 AS is_numeric
