@@ -300,3 +300,77 @@ def histogram(df: DataFrame, col: str, lo: float, hi: float, bins: int) -> DataF
         (F.lit(float(lo)) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
+
+
+def profile_table(
+    df: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    target: str | None = None,
+    key: str | None = None,
+    approx_rel_error: float = 0.001,
+) -> DataFrame:
+    """One long report (section, column_name, statistic, value, text) of a table.
+
+    Numeric columns: mean and count, exact and approximate medians, modes with
+    and without NULL, sample deviation and variance, and (with ``target``)
+    Pearson r with the target reading NULL as 0.  Text columns: count,
+    distinct count, top value and its count.  With ``key``: rows beside
+    distinct keys.  Each section is one aggregate; pass a stored table when
+    the input is expensive to recompute.
+    """
+    num = list(numeric)
+
+    def rows(part: DataFrame, section: str, stats: dict[str, Column]) -> DataFrame:
+        out = None
+        for name, expr in stats.items():
+            piece = part.select(
+                F.lit(section).alias("section"),
+                "column_name",
+                F.lit(name).alias("statistic"),
+                expr.cast("double").alias("value"),
+                F.lit(None).cast("string").alias("text"),
+            )
+            out = piece if out is None else out.unionByName(piece)
+        return out
+
+    parts = [
+        rows(column_means(df, num), "center", {"mean": F.col("mean"), "n_values": F.col("n_values")}),
+        rows(median_exact(df, num), "center", {"median": F.col("median")}),
+        rows(median_approx(df, num, approx_rel_error), "center", {"median_approx": F.col("median")}),
+        rows(mode_with_nulls(df, num), "mode", {"mode_with_nulls": F.col("mode"), "mode_with_nulls_count": F.col("n")}),
+        rows(mode_non_null(df, num), "mode", {"mode": F.col("mode"), "mode_count": F.col("n")}),
+        rows(dispersion(df, num), "spread", {"stddev": F.col("stddev"), "variance": F.col("variance")}),
+    ]
+    if target is not None:
+        others = [c for c in num if c != target]
+        corr = corr_pairs(df, [(c, target) for c in others], nulls="zero").select(F.col("col_a").alias("column_name"), "r")
+        parts.append(rows(corr, "correlation", {"r_with_target": F.col("r")}))
+    if categorical:
+        cats = describe_categorical(df, list(categorical))
+        parts.append(rows(cats, "text", {"count": F.col("count"), "n_distinct": F.col("n_distinct"), "top_count": F.col("freq")}))
+        parts.append(
+            cats.select(
+                F.lit("text").alias("section"),
+                "column_name",
+                F.lit("top").alias("statistic"),
+                F.lit(None).cast("double").alias("value"),
+                F.col("top").alias("text"),
+            )
+        )
+    if key is not None:
+        audit = key_cardinality_row(df, key)
+        parts.append(rows(audit, "keys", {"n_rows": F.col("n_rows"), "n_distinct": F.col("n_distinct_keys")}))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def key_cardinality_row(df: DataFrame, key: str) -> DataFrame:
+    """(column_name, n_rows, n_distinct_keys) for one key column; NULL counts as one value."""
+    k = F.col(key)
+    return df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.count_distinct(k) + F.max(F.when(k.isNull(), 1).otherwise(0))).cast("bigint").alias("n_distinct_keys"),
+    ).select(F.lit(key).alias("column_name"), "n_rows", "n_distinct_keys")

@@ -15,6 +15,7 @@ from marquee.operators.profiling import (
     column_info as column_info_of,
     column_means,
     corr_pairs,
+    profile_table,
     describe_categorical,
     describe_numeric,
     dispersion,
@@ -51,51 +52,8 @@ def rating_correlations(cat: DataFrame) -> DataFrame:
 
 
 def profile(cat: DataFrame) -> DataFrame:
-    """One long report: (section, column_name, statistic, value, text).
-
-    Sections: means, exact and approximate medians, modes, spread, text
-    cardinalities and top values, the row/key audit, and correlations with
-    the rating.  Numbers go to ``value``; top text values to ``text``.
-    """
-    num = list(NUMERIC)
-
-    def rows(df: DataFrame, section: str, stats: dict[str, Column]) -> DataFrame:
-        parts = [
-            df.select(
-                F.lit(section).alias("section"),
-                "column_name",
-                F.lit(name).alias("statistic"),
-                expr.cast("double").alias("value"),
-                F.lit(None).cast("string").alias("text"),
-            )
-            for name, expr in stats.items()
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    means = rows(column_means(cat, num), "center", {"mean": F.col("mean"), "n_values": F.col("n_values")})
-    medians = rows(median_exact(cat, num), "center", {"median": F.col("median")})
-    approx = rows(median_approx(cat, num, APPROX_MEDIAN_REL_ERROR), "center", {"median_approx": F.col("median")})
-    modes = rows(mode_with_nulls(cat, num), "mode", {"mode_with_nulls": F.col("mode"), "mode_with_nulls_count": F.col("n")})
-    modes_nn = rows(mode_non_null(cat, num), "mode", {"mode": F.col("mode"), "mode_count": F.col("n")})
-    spread = rows(dispersion(cat, num), "spread", {"stddev": F.col("stddev"), "variance": F.col("variance")})
-    corr = rows(rating_correlations(cat), "correlation", {"r_with_rating": F.col("r")})
-    cats = describe_categorical(cat, list(TEXT))
-    text_rows = rows(cats, "text", {"count": F.col("count"), "n_distinct": F.col("n_distinct"), "top_count": F.col("freq")}).unionByName(
-        cats.select(
-            F.lit("text").alias("section"), "column_name", F.lit("top").alias("statistic"), F.lit(None).cast("double").alias("value"), F.col("top").alias("text")
-        )
-    )
-    keys = cat.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("tconst").alias("n_keys")).select(
-        F.lit("tconst").alias("column_name"), "n_rows", "n_keys"
-    )
-    audit = rows(keys, "keys", {"n_rows": F.col("n_rows"), "n_distinct": F.col("n_keys")})
-    out = means
-    for part in (medians, approx, modes, modes_nn, spread, corr, text_rows, audit):
-        out = out.unionByName(part)
-    return out
+    """The catalog's profile report: numeric and text columns, correlations with the rating (NULL as 0)."""
+    return profile_table(cat, list(NUMERIC), list(TEXT), target=RATING, key="tconst", approx_rel_error=APPROX_MEDIAN_REL_ERROR)
 
 
 def imputed(cat: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def parse_listing_fields(lines: DataFrame, col: str = "line") -> DataFrame:
     )
 
 
-def neighbourhood_counts(lines: DataFrame) -> DataFrame:
+def neighborhood_counts(lines: DataFrame) -> DataFrame:
     """Lines with exactly 16 fields, counted per (neighbourhood group, neighbourhood)."""
     return (
         parse_listing_fields(lines)
@@ -49,7 +49,7 @@ def neighbourhood_counts(lines: DataFrame) -> DataFrame:
 
 
 def neighborhood_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbourhood_counts(listing_lines(spark, data_dir))
+    return neighborhood_counts(listing_lines(spark, data_dir))
 
 
 def listing_record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

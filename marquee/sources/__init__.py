@@ -2,6 +2,7 @@
 
 from marquee.sources.files import (
     TSV_NULL_MARKER,
+    read_csv_inferred,
     read_csv_strings,
     read_csv_typed,
     read_lines,
@@ -15,6 +16,7 @@ from marquee.sources.files import (
 
 __all__ = [
     "TSV_NULL_MARKER",
+    "read_csv_inferred",
     "read_csv_strings",
     "read_csv_typed",
     "read_lines",

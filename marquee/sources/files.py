@@ -80,6 +80,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str | No
     return reader.option("inferSchema", True).csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV file or folder of parts with types inferred (costs an extra pass over the input)."""
+    return read_csv_typed(spark, path, None)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Multi-part CSV folder with a header in each part; ``mode`` 'overwrite' or 'error'."""
     df.write.mode(mode).option("header", True).option("escape", '"').csv(path)

@@ -89,7 +89,7 @@ def test_listing_shapes_sum_to_total(spark):
     shapes = aggregates.record_shape_counts(df).first()
     assert shapes["n_short"] + shapes["n_good"] + shapes["n_long"] == shapes["n_lines"] == len(lines)
     assert (shapes["n_good"], shapes["n_long"]) == (3, 1)
-    counts = listings.neighbourhood_counts(df).collect()
+    counts = listings.neighborhood_counts(df).collect()
     assert sum(r["n_lines"] for r in counts) == shapes["n_good"]
     assert {(r[0], r[1]): r[2] for r in counts} == {("f4", "f5"): 1, ("G", "N"): 2}
 
