@@ -149,6 +149,11 @@ def write_site_catalog(tables: dict[str, DataFrame], path: str, clean: bool = Tr
     write_csv(catalog_from_tables(tables, clean), path)
 
 
+def run_site_catalog_job(spark: SparkSession, paths: dict[str, str], output_path: str, clean: bool = True) -> None:
+    """Read the four site CSV exports with declared schemas and write the (cleaned) catalog as CSV."""
+    write_site_catalog(read_site_csvs(spark, paths), output_path, clean)
+
+
 def unique_movies(movies: DataFrame) -> DataFrame:
     """One row per movieId (the smallest title and genres win), for exports with repeated ids."""
     return dedupe_by_key(movies, ["movieId"])

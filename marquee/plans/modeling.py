@@ -73,8 +73,12 @@ def feature_stages(train: DataFrame, min_count: int = WORD2VEC_MIN_COUNT) -> lis
     return stages
 
 
-def rating_model(cat: DataFrame, estimator: str) -> tuple[DataFrame, object, object]:
-    """Held-out error of a rating model; returns (metrics row, feature pipeline, regressor)."""
+def rating_model(cat: DataFrame, estimator: str, model_path: str | None = None) -> tuple[DataFrame, object, object]:
+    """Held-out error of a rating model; returns (metrics row, feature pipeline, regressor).
+
+    With ``model_path`` the fitted feature pipeline and regressor are also saved
+    (``<model_path>/features``, ``<model_path>/regressor``) for scoring new rows.
+    """
     rows = model_rows(cat)
     train, test = train_test_split(rows, (0.8, 0.2), key="tconst", seed=SPLIT_SEED)
     features = fit_pipeline(feature_stages(train), train)
@@ -105,6 +109,9 @@ def rating_model(cat: DataFrame, estimator: str) -> tuple[DataFrame, object, obj
         "r2",
         "baseline_rmse",
     )
+    if model_path:
+        features.write().overwrite().save(f"{model_path.rstrip('/')}/features")
+        model.write().overwrite().save(f"{model_path.rstrip('/')}/regressor")
     return metrics, features, model
 
 

@@ -66,3 +66,17 @@ def test_single_csv_file(spark, scratch, data_root):
     assert len(glob.glob(f"{out}/part-*.csv")) == 1
     back = spark.read.option("header", True).csv(out)
     assert back.count() == tables["movie_meta"].count()
+
+
+def test_site_catalog_job_from_csv(spark, scratch, data_root):
+    folder = f"{data_root}/sf0.001"
+    paths = {}
+    for name in ("movie_meta", "lens_movies", "lens_ratings", "lens_tags"):
+        paths[name] = f"{scratch}/csv/{name}"
+        spark.read.parquet(f"{folder}/{name}.parquet").write.option("header", True).option("escape", '"').csv(paths[name])
+    out = f"{scratch}/site"
+    lens.run_site_catalog_job(spark, paths, out)
+    written = spark.read.option("header", True).option("escape", '"').csv(out)
+    expected = lens.lens_catalog_clean(spark, folder)
+    as_text = [tuple(None if v is None else str(v) for v in r) for r in expected.collect()]
+    assert_same_rows([tuple(r) for r in written.collect()], as_text)
