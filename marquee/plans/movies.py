@@ -473,11 +473,16 @@ def feature_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_summary(feature_table(spark, data_dir), list(FEATURES))
 
 
+def measured_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine measured features with the titles, stored once: scaling fits on them, then applies."""
+    return materialize(feature_table(spark, data_dir).select("title", "title_lc", *MEASURED), "measured-features")
+
+
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled, _ = minmax_scale(feature_table(spark, data_dir).select("title", "title_lc", *MEASURED), list(MEASURED))
+    scaled, _ = minmax_scale(measured_features(spark, data_dir), list(MEASURED))
     return scaled
 
 
 def population_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    scaled, _ = population_zscore(feature_table(spark, data_dir).select("title", "title_lc", *MEASURED), list(MEASURED))
+    scaled, _ = population_zscore(measured_features(spark, data_dir), list(MEASURED))
     return scaled

@@ -1,5 +1,5 @@
 -- Lines containing each whole lower-cased token, plus the vocabulary words at zero.
-SELECT token, sum(w) AS n_lines FROM (
+SELECT token, CAST(sum(w) AS BIGINT) AS n_lines FROM (
     SELECT unnest(list_distinct(list_filter(regexp_split_to_array(lower(tag), '[-\s,:]'), lambda t: t <> ''))) AS token, 1 AS w
     FROM lens_tags WHERE tag IS NOT NULL
     UNION ALL
