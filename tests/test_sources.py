@@ -80,3 +80,13 @@ def test_site_catalog_job_from_csv(spark, scratch, data_root):
     expected = lens.lens_catalog_clean(spark, folder)
     as_text = [tuple(None if v is None else str(v) for v in r) for r in expected.collect()]
     assert_same_rows([tuple(r) for r in written.collect()], as_text)
+
+
+def test_command_line_writes_a_job_result(spark, scratch, data_root):
+    from marquee.jobs import main
+
+    out = f"{scratch}/maxima"
+    main(["max_temperature_by_year", f"{data_root}/sf0.001", out, "--format", "csv"])
+    written = spark.read.option("header", True).schema("year int, max_temperature int").csv(out)
+    expected = weather.max_temperature_by_year(spark, f"{data_root}/sf0.001")
+    assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in expected.collect()])
