@@ -18,6 +18,7 @@ from marquee.plans.weather import valid_readings
 from marquee.streaming.runner import (
     current_table,
     job_paths,
+    query_name,
     run_available,
     run_keyed_aggregation,
     table_stream,
@@ -118,7 +119,7 @@ def stream_tag_dedup(
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .queryName("tag_dedup")
+        .queryName(query_name("tag_dedup"))
         .start()
     )
     run_available(query)
@@ -143,15 +144,20 @@ def ingest_rating_files(
     distinct = events.dropDuplicates(["userId", "movieId", "rating", "timestamp"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("rating").isNotNull()).write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
-        batch.where(F.col("rating").isNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        # Two outputs from one micro-batch: keep it so the stateful step runs once.
+        batch.persist()
+        try:
+            batch.where(F.col("rating").isNotNull()).write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
+            batch.where(F.col("rating").isNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (
         distinct.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
-        .queryName("ratings_ingest")
+        .queryName(query_name("ratings_ingest"))
         .start()
     )
     run_available(query)

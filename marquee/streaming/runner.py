@@ -20,6 +20,7 @@ cluster).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,11 @@ def _split_file_path(spark: SparkSession, path: str, fmt: str) -> tuple[str, str
     return clean, None
 
 
+def query_name(name: str) -> str:
+    """A name unique among active queries, so several runs of one job can share a session."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input, surfacing any failure."""
     query.awaitTermination()
@@ -101,7 +107,7 @@ def run_keyed_aggregation(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(upsert_batches(table_path))
         .trigger(availableNow=True)
-        .queryName(name)
+        .queryName(query_name(name))
         .start()
     )
     run_available(query)
