@@ -465,8 +465,10 @@ def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The feature table has no NULLs, so all pairs share all rows.
-    return corr_matrix(feature_table(spark, data_dir), list(FEATURES), nulls="listwise")
+    # The feature table has no NULLs, so all pairs share all rows.  The matrix
+    # takes several passes (a size check, means, the Gramian): store the table once.
+    features = materialize(feature_table(spark, data_dir).select(*FEATURES), "features")
+    return corr_matrix(features, list(FEATURES), nulls="listwise")
 
 
 def feature_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
