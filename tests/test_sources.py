@@ -34,6 +34,7 @@ def test_title_catalog_job_from_tsv(spark, scratch, data_root):
 
 def test_tsv_marker_becomes_null(spark, scratch):
     path = f"{scratch}/t.tsv"
+    # Made-up export rows: an unbalanced quote in a title and the missing-value marker.
     with open(path, "w") as f:
         f.write('tconst\ttitle\truntime\ntt1\t"Quote\t90\ntt2\t\\N\t\\N\n')
     rows = [tuple(r) for r in read_tsv(spark, path).collect()]
