@@ -48,3 +48,16 @@ def test_survivor_dedup_aggregates_instead_of_windowing(spark):
     plan = _plan(cleaning.dedupe_by_key(df, ["k"], [("g", "desc")]))
     assert "Window" not in plan
     assert "partial_min" in plan
+
+
+@pytest.mark.parametrize("profile", ["missing", "describe", "means"])
+def test_column_profiles_scan_once(spark, data_root, profile):
+    from marquee.operators import profiling
+
+    basics = spark.read.parquet(f"{data_root}/sf0.001/title_basics.parquet")
+    if profile == "missing":
+        df = profiling.missing_counts(basics)
+    else:
+        typed = basics.selectExpr("try_cast(startYear AS int) AS y", "try_cast(runtimeMinutes AS int) AS r")
+        df = profiling.describe_numeric(typed, ["y", "r"]) if profile == "describe" else profiling.column_means(typed, ["y", "r"])
+    assert _plan(df).count("Scan parquet") == 1
