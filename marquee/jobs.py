@@ -1,8 +1,9 @@
 """Registry of named jobs and a small command line to run one.
 
 Every job is a function of ``(spark, data_dir)`` reading the Parquet tables
-under ``data_dir``.  Run one and write its result::
+under ``data_dir``.  List the jobs, or run one and write its result::
 
+    python -m marquee.jobs --list
     python -m marquee.jobs monthly_performance /data/tables /data/out/monthly --format csv
 """
 
@@ -107,13 +108,24 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def describe_jobs() -> str:
+    """One line per job: its name and what it returns."""
+    return "\n".join(f"{name:34s} {(JOBS[name].__doc__ or '').strip()}" for name in sorted(JOBS))
+
+
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Run one named job and write its result.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
-    parser.add_argument("output", help="output folder")
+    parser = argparse.ArgumentParser(description="Run one named job and write its result (--list shows the jobs).")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("data_dir", nargs="?", help="folder holding the <table>.parquet inputs")
+    parser.add_argument("output", nargs="?", help="output folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     args = parser.parse_args(argv)
+    if args.list:
+        print(describe_jobs())
+        return
+    if not (args.job and args.data_dir and args.output):
+        parser.error("job, data_dir and output are required")
     spark = SparkSession.builder.appName(f"marquee-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
     writer = result.write.mode("overwrite")

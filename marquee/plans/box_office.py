@@ -118,28 +118,35 @@ def write_clean_box_office(lines: DataFrame, path: str) -> None:
 
 
 def clean_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (title, studio, lifetime gross) records of the box-office chart export."""
     return clean_records(box_office_lines(spark, data_dir))
 
 
 def box_office_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every box-office data line split into typed fields, honouring quoted commas."""
     return parse_box_office(box_office_lines(spark, data_dir)).drop("_complete")
 
 
 def box_office_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct box-office data lines with their occurrence counts, plus a total row."""
     return distinct_data_lines(box_office_lines(spark, data_dir))
 
 
 def studio_blockbuster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles grossing over 70 million for each of the studios WB, Fox and Par."""
     return blockbuster_counts(clean_box_office(spark, data_dir))
 
 
 def gross_mean_over_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-office gross summed and divided by all rows, beside the mean over present grosses."""
     return gross_means(clean_box_office(spark, data_dir))
 
 
 def box_office_gross_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of box-office gross: counts, means, approximate median, mode and spread."""
     return gross_profile(clean_box_office(spark, data_dir))
 
 
 def blockbuster_title_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned box-office records labelled, per major studio, with titles grossing over 70 million."""
     return blockbuster_labels(clean_box_office(spark, data_dir))

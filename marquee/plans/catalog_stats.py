@@ -97,47 +97,58 @@ def keyed_split(df: DataFrame, key: str = "tconst", test_share: float = TEST_SHA
 
 
 def profile_title_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One long profile report of the title catalog's numeric and text columns."""
     # The report runs about ten aggregations over the catalog: build it once.
     return profile(stored_catalog(spark, data_dir, tuple(dict.fromkeys(("tconst", *NUMERIC, *TEXT)))))
 
 
 def catalog_rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each numeric catalog column with the rating, NULL read as 0."""
     return rating_correlations(catalog(spark, data_dir))
 
 
 def catalog_numeric_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of each numeric catalog column, skipping missing values."""
     return column_means(catalog(spark, data_dir), list(NUMERIC))
 
 
 def catalog_exact_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median of each numeric catalog column."""
     return median_exact(catalog(spark, data_dir), list(NUMERIC), out_type="bigint")
 
 
 def catalog_approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median of each numeric catalog column from a fixed-size sketch, for very large inputs."""
     return median_approx(catalog(spark, data_dir), list(NUMERIC), APPROX_MEDIAN_REL_ERROR, out_type="bigint")
 
 
 def catalog_modes_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent value of each numeric catalog column, missing counting as a value."""
     return mode_with_nulls(catalog(spark, data_dir), list(NUMERIC))
 
 
 def catalog_modes_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent present value of each numeric catalog column and its count."""
     return mode_non_null(catalog(spark, data_dir), list(NUMERIC))
 
 
 def catalog_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation and variance of each numeric catalog column."""
     return dispersion(catalog(spark, data_dir), list(NUMERIC))
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and interpolated quartiles of each numeric catalog column."""
     return describe_numeric(catalog(spark, data_dir), list(NUMERIC))
 
 
 def describe_categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, distinct count, most frequent value and its count of each catalog text column."""
     return describe_categorical(catalog(spark, data_dir), list(TEXT))
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type and non-null count of every catalog column."""
     return column_info_of(catalog(spark, data_dir))
 
 
@@ -147,28 +158,35 @@ def stored_catalog(spark: SparkSession, data_dir: str, columns: tuple[str, ...])
 
 
 def impute_catalog_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rating, votes, start year and runtime with missing values set to the lower median."""
     return imputed(stored_catalog(spark, data_dir, ("tconst", *IMPUTED)))
 
 
 def standardized_catalog_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputed catalog numerics centred and scaled by their sample deviation."""
     return standardized(materialize(imputed(stored_catalog(spark, data_dir, ("tconst", *IMPUTED))), "imputed"))
 
 
 def label_encoded_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog categories replaced by frequency-ordered integer codes."""
     return encoded_categories(stored_catalog(spark, data_dir, ("tconst", *ENCODED_CATEGORIES)))
 
 
 def one_hot_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot slot of each catalog title's lead category, the least frequent label dropped."""
     return one_hot_slots(stored_catalog(spark, data_dir, ("tconst", "category")), "category")
 
 
 def genre_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(title, genre) pairs of the catalog's genre lists."""
     return multi_label_pairs(catalog(spark, data_dir), "tconst", "genres", GENRE_SEPARATOR, "genre")
 
 
 def tokenized_people_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased token lists of each catalog title's writers, directors and lead name."""
     return people_tokens(catalog(spark, data_dir))
 
 
 def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 80/20 train/test assignment of catalog titles by a hash of the title id."""
     return keyed_split(catalog(spark, data_dir).select("tconst"))

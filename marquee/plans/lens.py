@@ -163,18 +163,22 @@ def unique_movies(movies: DataFrame) -> DataFrame:
 
 
 def lens_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site movie records with rating count and mean, title, genres and tag count attached."""
     return catalog_from_tables(site_tables(spark, data_dir), clean=False)
 
 
 def lens_catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site catalog normalised: lower-cased text, rounded means, integer ids, year and month."""
     return catalog_from_tables(site_tables(spark, data_dir), clean=True)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: ratings given and their mean, over every rating event."""
     return rating_stats(read_table(spark, data_dir, "lens_ratings"))
 
 
 def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rows, ratings, mean rating, distinct movies, first and last rating time."""
     return user_activity(read_table(spark, data_dir, "lens_ratings"))
 
 
@@ -183,24 +187,30 @@ def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: exact row count and a fixed-size sketch estimate of distinct raters."""
     return distinct_raters(read_table(spark, data_dir, "lens_ratings"))
 
 
 def movie_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: its distinct tags as a sorted list and their number."""
     return tag_sets(read_table(spark, data_dir, "lens_tags"))
 
 
 def keyword_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For five fixed keywords, tag lines containing each, ignoring case."""
     return keyword_line_counts(read_table(spark, data_dir, "lens_tags"), TAG_KEYWORDS, "tag")
 
 
 def tag_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each whole lower-cased word of the tags, the tag lines containing it."""
     return token_line_counts(read_table(spark, data_dir, "lens_tags"), "tag", TAG_KEYWORDS)
 
 
 def site_catalog_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value counts of the site catalog's media type, content rating, release date and genres."""
     return catalog_value_counts(catalog_from_tables(site_tables(spark, data_dir), clean=False))
 
 
 def site_catalog_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, approximate median and deviation of the site catalog's rating columns."""
     return catalog_numeric_profile(catalog_from_tables(site_tables(spark, data_dir), clean=False))

@@ -49,12 +49,15 @@ def neighborhood_counts(lines: DataFrame) -> DataFrame:
 
 
 def neighborhood_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed (16-field) listing lines counted per neighbourhood group and neighbourhood."""
     return neighborhood_counts(listing_lines(spark, data_dir))
 
 
 def listing_record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row audit of listing lines: total, short, well-formed and long records."""
     return record_shape_counts(listing_lines(spark, data_dir), EXPECTED_FIELDS)
 
 
 def listing_fields_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing line with its field count and neighbourhood fields, split on every comma."""
     return parse_listing_fields(listing_lines(spark, data_dir))

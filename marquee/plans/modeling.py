@@ -150,20 +150,25 @@ def movie_clusters(scaled: DataFrame) -> DataFrame:
 
 
 def rating_model_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of a random-forest prediction of the title rating."""
     return rating_model(catalog(spark, data_dir), "random_forest")[0]
 
 
 def rating_model_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of a least-squares prediction of the title rating."""
     return rating_model(catalog(spark, data_dir), "linear")[0]
 
 
 def word2vec_people_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50-dimensional learned embeddings of the writer, director and lead-name token lists."""
     return people_embeddings(catalog(spark, data_dir))
 
 
 def kmeans_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis-table movies grouped into at most 10 clusters of similar scaled measures."""
     return movie_clusters(movies.minmax_scaled_features(spark, data_dir))
 
 
 def kmeans_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette and size of each movie cluster and overall."""
     return cluster_quality(kmeans_movie_clusters(spark, data_dir), list(movies.MEASURED))

@@ -403,68 +403,84 @@ def target_correlations(features: DataFrame) -> DataFrame:
 
 
 def merge_movie_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final movie table: box office, site catalog and title catalog, one row per title id."""
     return final_table(spark, data_dir)
 
 
 def merge_movie_sources_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matching (box office, site movie, catalog title) combination with all columns."""
     return wide_table(spark, data_dir)
 
 
 def prepare_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis table: the wide merge reduced to 21 columns, duplicates removed."""
     return analysis_table(spark, data_dir)
 
 
 def encode_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric feature table: frequency-coded categoricals and zero-filled numbers as doubles."""
     return feature_table(spark, data_dir)
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release month: mean and lower median of box-office gross and site rating."""
     return month_performance(final_table(spark, data_dir))
 
 
 def top_studio_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete movie rows of the 20 studios with the highest mean lifetime gross."""
     return studio_top_rows(final_table(spark, data_dir))
 
 
 def top_studios_by_mean_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 studios with the highest mean lifetime gross, with movie counts and positions."""
     return studio_ranking(final_table(spark, data_dir))
 
 
 def performer_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six top-10 lists of lead actors and actresses by film count, mean gross and mean rating."""
     return leaderboards(final_table(spark, data_dir))
 
 
 def month_gross_rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among release month, lifetime gross and site rating."""
     return month_correlations(final_table(spark, data_dir))
 
 
 def genre_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre of the final table: movies, mean gross and mean site rating."""
     return genre_stats(final_table(spark, data_dir))
 
 
 def gross_rating_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of the site rating on lifetime gross, with R squared."""
     return linear_fit(final_table(spark, data_dir))
 
 
 def gross_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime gross of the analysis table in 150 equal bins from 0 to 450 million."""
     return gross_bins(analysis_table(spark, data_dir))
 
 
 def title_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title shared by box office and catalog: rows on each side and the pairs they form."""
     box = box_office.clean_records(box_office.box_office_lines(spark, data_dir))
     return title_fanout(box, titles.catalog_from_raw(titles.raw_exports(spark, data_dir)))
 
 
 def unmatched_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site movies that cannot join the title catalog, with the reason."""
     site = lens.catalog_from_tables(lens.site_tables(spark, data_dir), clean=True)
     return unmatched_ids(site, titles.catalog_from_raw(titles.raw_exports(spark, data_dir)))
 
 
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of movie features with gross and of counts with rating means."""
     return target_correlations(feature_table(spark, data_dir))
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-pairs Pearson correlations of the 18 encoded movie features, in long form."""
     # The feature table has no NULLs, so all pairs share all rows.  The matrix
     # takes several passes (a size check, means, the Gramian): store the table once.
     features = materialize(feature_table(spark, data_dir).select(*FEATURES), "features")
@@ -472,6 +488,7 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum, minimum, mean, sample variance and non-zero count of each encoded feature."""
     return column_summary(feature_table(spark, data_dir), list(FEATURES))
 
 
@@ -481,10 +498,12 @@ def measured_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine measured movie features rescaled to the range 0 to 1."""
     scaled, _ = minmax_scale(measured_features(spark, data_dir), list(MEASURED))
     return scaled
 
 
 def population_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine measured movie features as population z-scores."""
     scaled, _ = population_zscore(measured_features(spark, data_dir), list(MEASURED))
     return scaled

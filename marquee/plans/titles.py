@@ -166,26 +166,32 @@ def run_title_catalog_job(spark: SparkSession, paths: dict[str, str], output_pat
 
 
 def build_title_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title catalog: one typed row per rated movie or TV movie with crew, lead credit and name."""
     return catalog_from_raw(raw_exports(spark, data_dir))
 
 
 def titles_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title export with markers as NULL, numeric text as integers and genres as a list."""
     return typed_titles(read_table(spark, data_dir, "title_basics"))
 
 
 def imdb_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows beside distinct keys for each title-database export, checking key uniqueness."""
     return key_audit(raw_exports(spark, data_dir))
 
 
 def title_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the title export, values that are NULL, empty or the missing marker."""
     return missing_counts(read_table(spark, data_dir, "title_basics"), markers=("", TSV_NULL_MARKER))
 
 
 def numeric_column_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the title export, whether every present value is a decimal number."""
     return numeric_coercion_report(read_table(spark, data_dir, "title_basics"), TSV_NULL_MARKER)
 
 
 def title_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of titles per title type, the missing type kept as its own group."""
     basics = sentinel_to_null(read_table(spark, data_dir, "title_basics").select("titleType"), TSV_NULL_MARKER)
     return value_counts(basics, "titleType", alias="n_titles")
 

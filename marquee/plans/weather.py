@@ -94,16 +94,20 @@ def write_yearly_maximum(lines: DataFrame, path: str) -> None:
 
 
 def max_temperature_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest trusted temperature per year (tenths of a degree) from the fixed-width weather lines."""
     return max_temperature(weather_lines(spark, data_dir))
 
 
 def weather_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: number of trusted readings and their minimum, maximum and mean temperature."""
     return yearly_summary(weather_lines(spark, data_dir))
 
 
 def weather_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: weather lines that are valid, missing, of untrusted quality or unreadable."""
     return quality_audit(weather_lines(spark, data_dir))
 
 
 def weather_readings_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather line with its year, temperature and quality fields and a validity flag."""
     return parse_readings(weather_lines(spark, data_dir))

@@ -174,24 +174,30 @@ def _table(data_dir: str, name: str) -> str:
 
 
 def streaming_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly maximum temperature kept current as weather line files stream in."""
     return stream_max_temperature(spark, _table(data_dir, "weather_lines"))
 
 
 def streaming_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-movie rating count and mean kept current as rating files stream in."""
     return stream_movie_rating_stats(spark, _table(data_dir, "lens_ratings"))
 
 
 def streaming_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per movie and UTC day from a rating stream, late events included."""
     return stream_daily_rating_counts(spark, _table(data_dir, "lens_ratings"))
 
 
 def streaming_tag_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct tag event written once from a tag stream, across batches and restarts."""
     return stream_tag_dedup(spark, _table(data_dir, "lens_tags"))
 
 
 def ratings_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating files ingested as they arrive into a clean table, rows without a rating quarantined."""
     return ingest_rating_files(spark, _table(data_dir, "lens_ratings"))[0]
 
 
 def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating events upserted into each user's current rating of each movie."""
     return stream_latest_ratings(spark, _table(data_dir, "lens_ratings"))

@@ -91,3 +91,11 @@ def test_command_line_writes_a_job_result(spark, scratch, data_root):
     written = spark.read.option("header", True).schema("year int, max_temperature int").csv(out)
     expected = weather.max_temperature_by_year(spark, f"{data_root}/sf0.001")
     assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_command_line_lists_every_job(capsys):
+    from marquee.jobs import JOBS, main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(JOBS) and all(len(line.split(None, 1)) == 2 for line in listed)
