@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.stats import lower_median
 from marquee.operators.joins import join_spreading_nulls
-from marquee.session import materialize
+from marquee.session import materialize, parallelism
 
 # --------------------------------------------------------------- imputation
 
@@ -264,7 +264,7 @@ def word2vec_embed(
     with no token reaching ``min_count`` is skipped (its model is None)
     instead of failing the fit.
     """
-    parts = num_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    parts = num_partitions or parallelism(df.sparkSession)
     models = {}
     out = df
     for c in cols:

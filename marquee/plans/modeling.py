@@ -27,7 +27,7 @@ from marquee.operators.models import (
 from marquee.plans import movies
 from marquee.plans.catalog_stats import SPLIT_SEED, catalog, people_tokens
 from marquee.plans.titles import GENRE_SEPARATOR
-from marquee.session import materialize
+from marquee.session import materialize, parallelism
 
 NUMERIC_INPUTS = ("numVotes", "startYear", "runtimeMinutes")
 TOKEN_COLUMNS = ("writers_tokens", "directors_tokens", "name_tokens")
@@ -54,7 +54,7 @@ def model_rows(cat: DataFrame) -> DataFrame:
 
 def feature_stages(train: DataFrame, min_count: int = WORD2VEC_MIN_COUNT) -> list:
     """Feature stages to be fitted on training rows; embeddings only for columns with a vocabulary."""
-    parts = max(1, train.sparkSession.sparkContext.defaultParallelism)
+    parts = parallelism(train.sparkSession)
     imputed = [f"{c}_imp" for c in NUMERIC_INPUTS]
     stages = [
         Imputer(strategy="median", inputCols=list(NUMERIC_INPUTS), outputCols=imputed),
@@ -124,7 +124,7 @@ def people_embeddings(cat: DataFrame, min_count: int = WORD2VEC_MIN_COUNT) -> Da
     has no rows.
     """
     rows = materialize(people_tokens(cat))
-    parts = max(1, cat.sparkSession.sparkContext.defaultParallelism)
+    parts = parallelism(cat.sparkSession)
     out = None
     for c in TOKEN_COLUMNS:
         if not has_vocabulary(rows, c, min_count):

@@ -18,23 +18,38 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set up on first use."""
+    """The shared checkpoint folder named by the session, set up on first use."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
-                "before running jobs that checkpoint or keep streaming state"
+                "before running jobs that store intermediate tables or keep streaming state"
             )
         root = tempfile.mkdtemp(prefix="marquee-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    master = spark.conf.get("spark.master", None)
+    if master is None:
+        try:
+            master = spark.sparkContext.master
+        except Exception:
+            return False
+    return master.startswith("local")
+
+
+def parallelism(spark: SparkSession, default: int = 8) -> int:
+    """The session's default parallelism (task slots), for operators that choose a partition count."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        value = spark.conf.get("spark.default.parallelism", None)
+        return max(1, int(value)) if value else default
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
