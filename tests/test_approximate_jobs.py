@@ -75,3 +75,52 @@ def test_catalog_profile_agrees_with_parts(spark, odd):
     assert got.keys() == means.keys()
     assert all(math.isclose(got[c], means[c], rel_tol=1e-12) for c in means if means[c] is not None)
     assert set(report.section) == {"center", "mode", "spread", "correlation", "text", "keys"}
+
+
+def test_movie_clusters_are_a_fixed_point_and_quality_matches_brute_force(spark, odd):
+    from marquee.operators.models import cluster_quality
+    from marquee.plans import modeling, movies
+
+    clustered = modeling.kmeans_movie_clusters(spark, odd).toPandas()
+    cols = list(movies.MEASURED)
+    X, lab = clustered[cols].values, clustered["cluster"].values
+    centers = {c: X[lab == c].mean(axis=0) for c in np.unique(lab)}
+    assert 1 <= len(centers) <= 10 and set(centers) <= set(range(10))
+    own = ((X - np.stack([centers[c] for c in lab])) ** 2).sum(1)
+    nearest = np.min(np.stack([((X - m) ** 2).sum(1) for m in centers.values()], 1), 1)
+    assert (own <= nearest + 1e-9).all()
+    quality = {r["cluster"]: r for r in cluster_quality(spark.createDataFrame(clustered), cols).collect()}
+    D = ((X[:, None, :] - X[None, :, :]) ** 2).sum(2)
+    s = np.zeros(len(X))
+    for i in range(len(X)):
+        same = lab == lab[i]
+        same[i] = False
+        if not same.any():
+            continue
+        a = D[i, same].mean()
+        b = min(D[i, lab == c].mean() for c in centers if c != lab[i])
+        s[i] = 0.0 if max(a, b) == 0 else (b - a) / max(a, b)
+    assert math.isclose(quality[None]["silhouette"], float(s.mean()), rel_tol=1e-6, abs_tol=1e-9)
+    for c in centers:
+        assert quality[c]["n_rows"] == int((lab == c).sum())
+        assert math.isclose(quality[c]["silhouette"], float(s[lab == c].mean()), rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_name_embeddings_are_token_means(spark, odd):
+    from marquee.plans import modeling
+
+    emb = modeling.word2vec_people_embeddings(spark, odd).toPandas()
+    tokens = catalog_stats.tokenized_people_lists(spark, odd).toPandas().set_index("tconst")
+    assert set(emb.column_name) <= {"writers", "directors", "name"}
+    assert emb.groupby(["tconst", "column_name"]).size().max() == 1
+    assert (emb.embedding.map(len) == 50).all()
+    # Titles with the same token list get the same vector; an empty list gets zeros.
+    for column, group in emb.groupby("column_name"):
+        lists = tokens.loc[group.tconst, f"{column}_tokens"].map(tuple).values
+        seen = {}
+        for key, vec in zip(lists, group.embedding):
+            if key in seen:
+                assert np.allclose(seen[key], vec)
+            seen[key] = vec
+            if len(key) == 0:
+                assert not np.any(vec)
