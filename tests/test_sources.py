@@ -99,3 +99,24 @@ def test_command_line_lists_every_job(capsys):
     main(["--list"])
     listed = capsys.readouterr().out.splitlines()
     assert len(listed) == len(JOBS) and all(len(line.split(None, 1)) == 2 for line in listed)
+
+
+def test_raw_exports_to_monthly_performance(spark, scratch, data_root):
+    from marquee.plans import box_office, movies
+
+    folder = f"{data_root}/sf0.001"
+    for name in titles.EXPORTS:
+        _write_tsv(spark.read.parquet(f"{folder}/{name}.parquet"), f"{scratch}/{name}.tsv")
+    site_paths = {}
+    for name in ("movie_meta", "lens_movies", "lens_ratings", "lens_tags"):
+        site_paths[name] = f"{scratch}/{name}.csv"
+        spark.read.parquet(f"{folder}/{name}.parquet").write.option("header", True).option("escape", '"').csv(site_paths[name])
+    lines = spark.read.parquet(f"{folder}/box_office_lines.parquet").withColumnRenamed("line", "value")
+    lines.coalesce(1).write.text(f"{scratch}/box_office")
+    exports = {name: read_tsv(spark, f"{scratch}/{name}.tsv") for name in titles.EXPORTS}
+    catalog = titles.title_catalog(*(exports[n] for n in titles.EXPORTS))
+    site = lens.catalog_from_tables(lens.read_site_csvs(spark, site_paths))
+    chart = box_office.clean_records(read_lines(spark, f"{scratch}/box_office/"))
+    final = movies.merge_final_from_sources(chart, site, catalog)
+    expected = movies.monthly_performance(spark, folder)
+    assert_same_rows([tuple(r) for r in movies.month_performance(final).collect()], [tuple(r) for r in expected.collect()])
