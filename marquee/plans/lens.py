@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import round_half_up, truncate_to_int
 from marquee.operators.aggregates import group_collect_set, keyword_line_counts, long_form, token_line_counts
-from marquee.operators.cleaning import dedupe_by_key, split_date_parts
+from marquee.operators.cleaning import split_date_parts
 from marquee.sources.files import read_csv_typed, read_table, write_csv
 
 # Keywords of the tag keyword count, as given.
@@ -154,11 +154,6 @@ def run_site_catalog_job(spark: SparkSession, paths: dict[str, str], output_path
     write_site_catalog(read_site_csvs(spark, paths), output_path, clean)
 
 
-def unique_movies(movies: DataFrame) -> DataFrame:
-    """One row per movieId (the smallest title and genres win), for exports with repeated ids."""
-    return dedupe_by_key(movies, ["movieId"])
-
-
 # ------------------------------------------------------------- named jobs
 
 
