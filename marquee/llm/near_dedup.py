@@ -122,7 +122,8 @@ def _confirmed(rows: DataFrame, sizes: DataFrame, families: DataFrame, shingle:
     placed = members.join(weights, "component").select(
         "doc_id", "component", "blocks", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)").alias("block")
     )
-    texts = rows.join(placed, "doc_id")
+    # A shuffled join at every size, so that large scans get Spark's runtime filter and only members' texts move.
+    texts = rows.join(placed.hint("merge"), "doc_id")
     # Small families share tasks: about a block's worth of documents each.
     bundles = members.agg(F.ceil(F.count("*") / BLOCK_DOCS) + 1).head()[0]
     other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))"))
