@@ -60,7 +60,7 @@ def plain_fields(c) -> Column:
     field -- the field counts that line audits are defined by.
     """
     col = _col(c)
-    trimmed = F.regexp_replace(col, ",+$", "")
+    trimmed = F.regexp_replace(col, r",+\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
@@ -83,8 +83,8 @@ def parse_delimited(lines, positions: dict, col: str = "line"):
 # One field per match, each preceded by a comma (a comma is put in front of the
 # line): either a double-quoted field with doubled inner quotes that ends at a
 # comma or the end, or any run of non-comma characters.
-_QUOTED_FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
-_WHOLE_QUOTED = r'^"[^"]*(?:""[^"]*)*"$'
+_QUOTED_FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|\z)|[^,]*)'
+_WHOLE_QUOTED = r'^"[^"]*(?:""[^"]*)*"\z'
 
 
 def quoted_fields(c) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Only ASCII digits, as used for chart ranks, grosses and years.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -31,11 +31,21 @@ def lenient_int(c) -> Column:
     """Text to int: trim spaces, parse a decimal number, truncate toward zero.
 
     ``'6.9'`` gives 6, ``'-6.9'`` gives -6, ``' 12 '`` gives 12; ``'90 min'``
-    and values outside the int range give NULL.  Parsing goes through an
-    exact decimal, whose cast to int truncates, so no double rounding occurs.
+    and values outside the int range give NULL.
+    """
+    return lenient_integer(c, "int")
+
+
+def lenient_integer(c, target: str) -> Column:
+    """Text to ``int`` or ``bigint`` as ``lenient_int`` does.
+
+    The fraction is cut off the text, so no number of decimals can round up.
+    Only text with an exponent goes through a double, whose cast truncates.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)").try_cast("int"))
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast(target))
+    return F.when(t.rlike(DECIMAL_TEXT), F.when(t.rlike("[eE]"), t.try_cast("double").try_cast(target)).otherwise(plain))
 
 
 def digits_to_long(c) -> Column:

@@ -14,7 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import box_office, catalog_stats, lens, listings, modeling, movies, titles, weather
+from marquee.plans import box_office, catalog_stats, exercises, lens, listings, modeling, movies, titles, weather
+from marquee.sources import write_csv
 from marquee.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -92,6 +93,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "genre_indicators": catalog_stats.genre_indicators,
     "tokenized_people_lists": catalog_stats.tokenized_people_lists,
     "keyed_train_test_split": catalog_stats.keyed_train_test_split,
+    # course exercises
+    "driver_timesheet_totals": exercises.driver_timesheet_totals,
+    "weather_table_summary": exercises.weather_table_summary,
+    "neighbourhood_prices": listings.neighbourhood_prices,
     # models
     "word2vec_people_embeddings": modeling.word2vec_people_embeddings,
     "rating_model_forest": modeling.rating_model_forest,
@@ -128,11 +133,10 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("job, data_dir and output are required")
     spark = SparkSession.builder.appName(f"marquee-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
-    writer = result.write.mode("overwrite")
     if args.format == "csv":
-        writer.option("header", True).csv(args.output)
+        write_csv(result, args.output)
     else:
-        writer.parquet(args.output)
+        result.write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

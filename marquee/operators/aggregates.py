@@ -91,11 +91,16 @@ def distinct_lines_total(lines: DataFrame, col: str = "line") -> DataFrame:
     """Each distinct line with its count, plus a total row (``is_total``) counting repeats.
 
     One ``rollup`` aggregation gives both levels; ``grouping`` tells the total
-    apart from a NULL line.
+    apart from a NULL line.  A row of weight 0 keeps the total when there are
+    no lines.
     """
+    nothing = lines.sparkSession.range(1).select(F.lit(None).cast("string").alias(col), F.lit(0).alias("_w"))
     return (
-        lines.rollup(col)
-        .agg(F.count(F.lit(1)).alias("n"), F.grouping(col).alias("_g"))
+        lines.select(col, F.lit(1).alias("_w"))
+        .unionByName(nothing)
+        .rollup(col)
+        .agg(F.sum("_w").alias("n"), F.grouping(col).alias("_g"))
+        .where("_g = 1 or n > 0")
         .select((F.col("_g") == 1).alias("is_total"), F.col(col).alias("line"), "n")
     )
 
@@ -149,7 +154,7 @@ def key_cardinality(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     if len(keys) == 1:
         k = F.col(keys[0])
-        distinct = F.count_distinct(k) + F.max(F.when(k.isNull(), 1).otherwise(0))
+        distinct = F.count_distinct(k) + F.coalesce(F.max(F.when(k.isNull(), 1).otherwise(0)), F.lit(0))
     else:
         distinct = F.count_distinct(F.struct(*keys))
     return df.agg(F.count(F.lit(1)).alias("n_rows"), distinct.cast("bigint").alias("n_distinct_keys"))

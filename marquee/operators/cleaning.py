@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from marquee.functions.numbers import DECIMAL_TEXT, lenient_int, round_half_up
+from marquee.functions.numbers import DECIMAL_TEXT, lenient_int, lenient_integer, round_half_up
 
 # ------------------------------------------------------------------ projection
 
@@ -78,8 +78,7 @@ def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
             if target == "int":
                 exprs[name] = lenient_int(c)
             elif target == "bigint":
-                t = F.trim(c)
-                exprs[name] = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)").try_cast("bigint"))
+                exprs[name] = lenient_integer(c, "bigint")
             elif target == "double":
                 t = F.trim(c)
                 exprs[name] = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.stats import lower_median
 from marquee.operators.joins import join_spreading_nulls
-from marquee.session import materialize, parallelism
+from marquee.session import materialize
 
 # --------------------------------------------------------------- imputation
 
@@ -214,7 +214,7 @@ def multi_label_binarize(df: DataFrame, col: str, pattern: str = r",\s*", out: s
     """A delimited label list to a 0/1 vector over the fitted labels (NULL list gives all zeros)."""
     labels = F.coalesce(F.array_distinct(F.split(F.col(col), pattern, -1)), F.array().cast("array<string>"))
     src = df.withColumn(f"{col}_labels", labels)
-    model = CountVectorizer(inputCol=f"{col}_labels", outputCol=out or f"{col}_vec", binary=True).fit(src)
+    model = CountVectorizer(inputCol=f"{col}_labels", outputCol=out or f"{col}_vec", binary=True, vocabSize=2**31 - 1).fit(src)
     return model.transform(src), model
 
 
@@ -237,41 +237,39 @@ def tokenize(df: DataFrame, cols: Sequence[str], pattern: str = r"\s+", suffix:
     )
 
 
-def has_vocabulary(df: DataFrame, col: str, min_count: int) -> bool:
-    """True when some token of the array column occurs at least ``min_count`` times."""
-    counts = df.select(F.explode(col).alias("t")).groupBy("t").count()
-    return counts.where(F.col("count") >= min_count).limit(1).count() > 0
+TOKEN_BUCKETS = 1 << 18  # embeddings hold a vector for each bucket, whatever the number of different tokens
+TRAINING_PARTITIONS = 8
 
 
-def word2vec_stage(col: str, out: str, size: int = 50, seed: int = 1, min_count: int = 1, num_partitions: int = 1) -> Word2Vec:
-    """A Word2Vec estimator whose transform gives each row the mean of its token vectors."""
-    return Word2Vec(vectorSize=size, seed=seed, minCount=min_count, inputCol=col, outputCol=out, numPartitions=num_partitions)
+def bucketed_tokens(tokens: Column) -> Column:
+    """Each token's hash bucket as text, so that a vocabulary has a fixed largest size and no token is left out."""
+    return F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(TOKEN_BUCKETS)).cast("string"))
 
 
-def word2vec_embed(
-    df: DataFrame,
-    cols: Sequence[str],
-    size: int = 50,
-    seed: int = 1,
-    min_count: int = 1,
-    num_partitions: int | None = None,
-    suffix: str = "_vec",
-) -> tuple[DataFrame, dict]:
-    """One Word2Vec model per token-array column, adding ``<c><suffix>`` vectors.
+def word2vec_stage(col: str, out: str, size: int = 50, seed: int = 1) -> Word2Vec:
+    """A Word2Vec estimator over bucketed tokens; each row gets the mean of its token vectors."""
+    return Word2Vec(vectorSize=size, seed=seed, minCount=1, inputCol=col, outputCol=out, numPartitions=TRAINING_PARTITIONS)
+
+
+def word2vec_embed(df: DataFrame, cols: Sequence[str], size: int = 50, seed: int = 1, suffix: str = "_vec") -> DataFrame:
+    """Add ``<c><suffix>``, an array of ``size`` values, for each column of token arrays.
 
-    Training runs on ``num_partitions`` partitions (default: the session's
-    parallelism) instead of Word2Vec's single-partition default.  A column
-    with no token reaching ``min_count`` is skipped (its model is None)
-    instead of failing the fit.
+    One model is trained per column on all its tokens.  Empty lists get zeros,
+    also when the whole column has no token to learn from.
     """
-    parts = num_partitions or parallelism(df.sparkSession)
-    models = {}
     out = df
     for c in cols:
-        if not has_vocabulary(df, c, min_count):
-            models[c] = None
-            continue
-        model = word2vec_stage(c, f"{c}{suffix}", size, seed, min_count, parts).fit(df)
-        models[c] = model
-        out = model.transform(out)
-    return out, models
+        vector = f"{c}{suffix}"
+        if has_tokens(df, c):
+            bucketed = df.withColumn("_buckets", bucketed_tokens(F.col(c)))
+            model = word2vec_stage("_buckets", "_vector", size, seed).fit(bucketed)
+            learned = model.transform(out.withColumn("_buckets", bucketed_tokens(F.col(c))))
+            out = learned.withColumn(vector, vector_to_array("_vector")).drop("_buckets", "_vector")
+        else:
+            out = out.withColumn(vector, F.array_repeat(F.lit(0.0), size))
+    return out
+
+
+def has_tokens(df: DataFrame, col: str) -> bool:
+    """Whether any row's token array has an element."""
+    return bool(df.where(F.size(col) > 0).limit(1).count())

@@ -21,17 +21,17 @@ NULL_KEY_BUCKETS = 1024
 
 
 def join_spreading_nulls(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left", buckets: int = NULL_KEY_BUCKETS
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left", buckets: int = NULL_KEY_BUCKETS, spread_by: str | None = None
 ) -> DataFrame:
     """Outer or anti equi-join whose NULL left keys are spread over ``buckets`` partitions.
 
     A NULL key never matches, yet every such row hashes to the same shuffle
     partition; when many rows lack a key (titles without a lead credit) that
     one task gets them all.  Here NULL keys are replaced by a salt derived from
-    the row's own values, and the condition also requires the real key to be
+    another column of the row (``spread_by``, by default the first besides the key), and the condition also requires the real key to be
     present, so the salted rows are spread evenly and still match nothing.
     """
-    salt = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)).cast("string"))
+    salt = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*([spread_by] if spread_by else [c for c in left.columns if c != left_key][:1])), F.lit(buckets)).cast("string"))
     keyed = left.withColumn("_spread_key", F.coalesce(F.col(left_key).cast("string"), salt))
     cond = (keyed["_spread_key"] == right[right_key]) & keyed[left_key].isNotNull()
     return keyed.join(right, cond, how).drop("_spread_key")

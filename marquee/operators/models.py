@@ -68,14 +68,13 @@ def fit_pipeline(stages: Sequence, train: DataFrame) -> PipelineModel:
 
 def _nearest(cols: Sequence[str], centers: dict[int, Sequence[float]]) -> Column:
     """Index of the nearest center by squared Euclidean distance; ties to the smaller index."""
-    cands = []
-    for cid, center in sorted(centers.items()):
-        d = None
-        for c, v in zip(cols, center):
-            term = (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
-            d = term if d is None else d + term
-        cands.append(F.struct(d.alias("d"), F.lit(cid).alias("i")))
-    return F.array_min(F.array(*cands))["i"]
+    ranked = [F.struct(_squared_distance(cols, center).alias("d"), F.lit(cid).alias("i")) for cid, center in sorted(centers.items())]
+    return F.array_min(F.array(*ranked))["i"]
+
+
+def _squared_distance(cols: Sequence[str], center: Sequence[float]) -> Column:
+    first, *rest = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(cols, center, strict=True)]
+    return sum(rest, first)
 
 
 def _cluster_means(df: DataFrame, cols: Sequence[str], cluster: str) -> dict[int, list[float]]:
@@ -84,13 +83,14 @@ def _cluster_means(df: DataFrame, cols: Sequence[str], cluster: str) -> dict[int
 
 
 def kmeans_cluster(
-    df: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 1, out: str = "cluster", max_refinements: int = 500
+    df: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 1, out: str = "cluster"
 ) -> tuple[DataFrame, dict[int, list[float]]]:
     """k-means (Spark ML, k-means|| start) refined by Lloyd steps to an exact fixed point.
 
     After the Spark fit, the centers are replaced by the means of their
-    assigned rows and rows re-assigned, until no row changes cluster; then
-    every row is nearest to the mean of its own cluster.  Each step is one
+    assigned rows and rows re-assigned, until no row would come closer to a
+    center by changing cluster (by more than 1e-9, squared).  Every step lowers the total
+    distance, so this ends without a limit on steps.  Each step is one
     pass over the data plus a k-row aggregate; centers travel as literals.
     Empty clusters disappear, so at most k clusters are used.
     """
@@ -98,14 +98,15 @@ def kmeans_cluster(
     assembled = VectorAssembler(inputCols=cols, outputCol="_km_features").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="_km_features", maxIter=100, tol=0.0).fit(assembled)
     centers = {i: list(map(float, c)) for i, c in enumerate(model.clusterCenters())}
-    for _ in range(max_refinements):
+    while True:
         assigned = df.withColumn(out, _nearest(cols, centers))
         means = _cluster_means(assigned, cols, out)
-        moved = assigned.where(_nearest(cols, means) != F.col(out)).limit(1).count()
+        own = F.coalesce(*[F.when(F.col(out) == i, _squared_distance(cols, mean)) for i, mean in means.items()])
+        nearest = F.array_min(F.array(*[_squared_distance(cols, mean) for mean in means.values()]))
+        moved = assigned.where(own - nearest > 1e-9).limit(1).count()
         if moved == 0:
             return assigned.withColumn(out, F.col(out).cast("int")), means
         centers = means
-    raise RuntimeError("k-means refinement did not reach a fixed point")
 
 
 def cluster_quality(df: DataFrame, cols: Sequence[str], cluster: str = "cluster") -> DataFrame:

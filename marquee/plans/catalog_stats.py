@@ -7,6 +7,8 @@ in one aggregate per kind, returned one row per column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,9 @@ TEST_SHARE = 0.2
 APPROX_MEDIAN_REL_ERROR = 0.001
 
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_from_raw(raw_exports(spark, data_dir))
+def catalog(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The title catalog, or some of its columns, from the exports that hold them."""
+    return catalog_from_raw(raw_exports(spark, data_dir), columns)
 
 
 def rating_correlations(cat: DataFrame) -> DataFrame:
@@ -104,42 +107,42 @@ def profile_title_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each numeric catalog column with the rating, NULL read as 0."""
-    return rating_correlations(catalog(spark, data_dir))
+    return rating_correlations(catalog(spark, data_dir, (RATING, *RATING_CORRELATES)))
 
 
 def catalog_numeric_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean of each numeric catalog column, skipping missing values."""
-    return column_means(catalog(spark, data_dir), list(NUMERIC))
+    return column_means(catalog(spark, data_dir, NUMERIC), list(NUMERIC))
 
 
 def catalog_exact_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact lower median of each numeric catalog column."""
-    return median_exact(catalog(spark, data_dir), list(NUMERIC), out_type="bigint")
+    return median_exact(catalog(spark, data_dir, NUMERIC), list(NUMERIC), out_type="bigint")
 
 
 def catalog_approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median of each numeric catalog column from a fixed-size sketch, for very large inputs."""
-    return median_approx(catalog(spark, data_dir), list(NUMERIC), APPROX_MEDIAN_REL_ERROR, out_type="bigint")
+    return median_approx(catalog(spark, data_dir, NUMERIC), list(NUMERIC), APPROX_MEDIAN_REL_ERROR, out_type="bigint")
 
 
 def catalog_modes_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent value of each numeric catalog column, missing counting as a value."""
-    return mode_with_nulls(catalog(spark, data_dir), list(NUMERIC))
+    return mode_with_nulls(catalog(spark, data_dir, NUMERIC), list(NUMERIC))
 
 
 def catalog_modes_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent present value of each numeric catalog column and its count."""
-    return mode_non_null(catalog(spark, data_dir), list(NUMERIC))
+    return mode_non_null(catalog(spark, data_dir, NUMERIC), list(NUMERIC))
 
 
 def catalog_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation and variance of each numeric catalog column."""
-    return dispersion(catalog(spark, data_dir), list(NUMERIC))
+    return dispersion(catalog(spark, data_dir, NUMERIC), list(NUMERIC))
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and interpolated quartiles of each numeric catalog column."""
-    return describe_numeric(catalog(spark, data_dir), list(NUMERIC))
+    return describe_numeric(catalog(spark, data_dir, NUMERIC), list(NUMERIC))
 
 
 def describe_categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +157,7 @@ def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_catalog(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
     """The catalog's listed columns written once, for jobs that fit on it and then apply the fit."""
-    return materialize(catalog(spark, data_dir).select(*columns), "catalog")
+    return materialize(catalog(spark, data_dir, columns), "catalog")
 
 
 def impute_catalog_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +182,7 @@ def one_hot_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """(title, genre) pairs of the catalog's genre lists."""
-    return multi_label_pairs(catalog(spark, data_dir), "tconst", "genres", GENRE_SEPARATOR, "genre")
+    return multi_label_pairs(catalog(spark, data_dir, ("tconst", "genres")), "tconst", "genres", GENRE_SEPARATOR, "genre")
 
 
 def tokenized_people_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,4 +192,4 @@ def tokenized_people_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 80/20 train/test assignment of catalog titles by a hash of the title id."""
-    return keyed_split(catalog(spark, data_dir).select("tconst"))
+    return keyed_split(catalog(spark, data_dir, ("tconst",)))

@@ -10,12 +10,11 @@ on training rows only, so the held-out error is honest.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import CountVectorizer, Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.features import has_vocabulary, word2vec_stage
+from marquee.operators.features import bucketed_tokens, has_tokens, word2vec_embed, word2vec_stage
 from marquee.operators.models import (
     cluster_quality,
     fit_pipeline,
@@ -27,12 +26,11 @@ from marquee.operators.models import (
 from marquee.plans import movies
 from marquee.plans.catalog_stats import SPLIT_SEED, catalog, people_tokens
 from marquee.plans.titles import GENRE_SEPARATOR
-from marquee.session import materialize, parallelism
+from marquee.session import materialize
 
 NUMERIC_INPUTS = ("numVotes", "startYear", "runtimeMinutes")
 TOKEN_COLUMNS = ("writers_tokens", "directors_tokens", "name_tokens")
 EMBEDDING_SIZE = 50
-WORD2VEC_MIN_COUNT = 5
 KMEANS_K = 10
 KMEANS_SEED = 1
 
@@ -47,14 +45,13 @@ def model_rows(cat: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_INPUTS],
         F.coalesce(F.col("category"), F.lit("unknown")).alias("category"),
         F.coalesce(F.split(F.col("genres"), GENRE_SEPARATOR, -1), F.array().cast("array<string>")).alias("genre_list"),
-        *TOKEN_COLUMNS,
+        *[bucketed_tokens(F.col(c)).alias(c) for c in TOKEN_COLUMNS],
     )
     return materialize(rows)
 
 
-def feature_stages(train: DataFrame, min_count: int = WORD2VEC_MIN_COUNT) -> list:
-    """Feature stages to be fitted on training rows; embeddings only for columns with a vocabulary."""
-    parts = parallelism(train.sparkSession)
+def feature_stages(train: DataFrame) -> list:
+    """Feature stages to be fitted on training rows; a token column without any token has nothing to add."""
     imputed = [f"{c}_imp" for c in NUMERIC_INPUTS]
     stages = [
         Imputer(strategy="median", inputCols=list(NUMERIC_INPUTS), outputCols=imputed),
@@ -62,12 +59,12 @@ def feature_stages(train: DataFrame, min_count: int = WORD2VEC_MIN_COUNT) -> lis
         StandardScaler(inputCol="numeric_raw", outputCol="numeric", withMean=True, withStd=True),
         StringIndexer(inputCol="category", outputCol="category_idx", stringOrderType="frequencyDesc", handleInvalid="keep"),
         OneHotEncoder(inputCols=["category_idx"], outputCols=["category_vec"], dropLast=True, handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True),
+        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, vocabSize=2**31 - 1),
     ]
     vectors = ["numeric", "category_vec", "genre_vec"]
     for c in TOKEN_COLUMNS:
-        if has_vocabulary(train, c, min_count):
-            stages.append(word2vec_stage(c, f"{c}_vec", EMBEDDING_SIZE, SPLIT_SEED, min_count, parts))
+        if has_tokens(train, c):
+            stages.append(word2vec_stage(c, f"{c}_vec", EMBEDDING_SIZE, SPLIT_SEED))
             vectors.append(f"{c}_vec")
     stages.append(VectorAssembler(inputCols=vectors, outputCol="features"))
     return stages
@@ -115,28 +112,12 @@ def rating_model(cat: DataFrame, estimator: str, model_path: str | None = None)
     return metrics, features, model
 
 
-def people_embeddings(cat: DataFrame, min_count: int = WORD2VEC_MIN_COUNT) -> DataFrame:
-    """Per title and token column, the mean Word2Vec vector (50 values) of its known tokens.
-
-    ``min_count`` bounds the vocabulary (and the model the driver holds) to
-    people credited at least that often; rarer tokens contribute nothing and a
-    title with none gets a zero vector.  A column with no token that frequent
-    has no rows.
-    """
+def people_embeddings(cat: DataFrame) -> DataFrame:
+    """Per title and token column, the mean Word2Vec vector (50 values) of its tokens; zeros for an empty list."""
     rows = materialize(people_tokens(cat))
-    parts = parallelism(cat.sparkSession)
-    out = None
-    for c in TOKEN_COLUMNS:
-        if not has_vocabulary(rows, c, min_count):
-            continue
-        model = word2vec_stage(c, "vec", EMBEDDING_SIZE, SPLIT_SEED, min_count, parts).fit(rows)
-        part = model.transform(rows.select("tconst", c)).select(
-            "tconst", F.lit(c.removesuffix("_tokens")).alias("column_name"), vector_to_array("vec").alias("embedding")
-        )
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return cat.sparkSession.createDataFrame([], "tconst string, column_name string, embedding array<double>")
-    return out
+    embedded = word2vec_embed(rows, TOKEN_COLUMNS, EMBEDDING_SIZE, SPLIT_SEED)
+    named = [F.struct(F.lit(c.removesuffix("_tokens")).alias("column_name"), F.col(f"{c}_vec").alias("embedding")) for c in TOKEN_COLUMNS]
+    return embedded.select("tconst", F.inline(F.array(*named)))
 
 
 def movie_clusters(scaled: DataFrame) -> DataFrame:

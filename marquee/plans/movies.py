@@ -465,13 +465,13 @@ def gross_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title shared by box office and catalog: rows on each side and the pairs they form."""
     box = box_office.clean_records(box_office.box_office_lines(spark, data_dir))
-    return title_fanout(box, titles.catalog_from_raw(titles.raw_exports(spark, data_dir)))
+    return title_fanout(box, titles.catalog_from_raw(titles.raw_exports(spark, data_dir), ("tconst", "primaryTitle")))
 
 
 def unmatched_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site movies that cannot join the title catalog, with the reason."""
-    site = lens.catalog_from_tables(lens.site_tables(spark, data_dir), clean=True)
-    return unmatched_ids(site, titles.catalog_from_raw(titles.raw_exports(spark, data_dir)))
+    site = lens.catalog_from_tables(lens.site_tables(spark, data_dir), clean=True).select("movieId", "imdbId")
+    return unmatched_ids(site, titles.catalog_from_raw(titles.raw_exports(spark, data_dir), ("tconst",)))
 
 
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ missing value.  The catalog keeps rated movies and TV movies, one row per
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +68,12 @@ def without_markers(exports: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def title_catalog(
-    basics: DataFrame, ratings: DataFrame, crew: DataFrame, principals: DataFrame, names: DataFrame
+    basics: DataFrame,
+    ratings: DataFrame,
+    crew: DataFrame,
+    principals: DataFrame,
+    names: DataFrame,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One typed row per rated movie or TV movie, with crew, lead credit and lead name.
 
@@ -75,25 +82,28 @@ def title_catalog(
     1 credits (a pushed-down equality) reach the credit join.  The three joins
     on ``tconst`` share one hash partitioning; only the name lookup re-keys,
     with NULL person keys spread rather than sent to one task.
-    Keys are unique per export, so no join multiplies rows.
+    Keys are unique per export, so no join multiplies rows, and exports that
+    hold none of the wanted ``columns`` (default: all) are not joined or read.
     """
+    wanted = list(columns or CATALOG_COLUMNS)
     titles = basics.where(F.col("titleType").isin(list(CATALOG_TITLE_TYPES)) & F.col("primaryTitle").isNotNull())
     rated = ratings.where(F.col("averageRating").isNotNull()).select("tconst", "averageRating", "numVotes")
     lead = principals.where(F.col("ordering") == LEAD_ORDERING).select("tconst", "nconst", "category")
     people = names.select(F.col("nconst").alias("_person"), "primaryName")
-    by_title = (
-        titles.join(rated, "tconst", "inner")
-        .join(crew.select("tconst", "directors", "writers"), "tconst", "left")
-        .join(lead, "tconst", "left")
-    )
-    # Titles without a lead credit share a NULL person key: spread them.
-    joined = join_spreading_nulls(by_title, people, "nconst", "_person", "left").drop("_person")
+    joined = titles.join(rated, "tconst", "inner")
+    if {"directors", "writers"} & {*wanted}:
+        joined = joined.join(crew.select("tconst", "directors", "writers"), "tconst", "left")
+    if {"nconst", "category", "primaryName"} & {*wanted}:
+        joined = joined.join(lead, "tconst", "left")
+    if "primaryName" in wanted:
+        # Titles without a lead credit share a NULL person key: spread them.
+        joined = join_spreading_nulls(joined, people, "nconst", "_person", "left", spread_by="tconst").drop("_person")
     typed = joined.withColumns({c: lenient_int(c) for c in CATALOG_INT_COLUMNS})
-    return typed.select(*CATALOG_COLUMNS)
+    return typed.select(*wanted)
 
 
-def catalog_from_raw(exports: dict[str, DataFrame]) -> DataFrame:
-    """The catalog from exports that still carry the ``\\N`` marker.
+def catalog_from_raw(exports: dict[str, DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
+    """The catalog, or some of its ``columns``, from exports that still carry the ``\\N`` marker.
 
     The selective filters are applied to the raw columns first, where they
     reach the Parquet scan as pushed-down predicates; after marker conversion
@@ -109,7 +119,7 @@ def catalog_from_raw(exports: dict[str, DataFrame]) -> DataFrame:
     raw["title_ratings"] = raw["title_ratings"].where(F.col("averageRating") != marker)
     raw["title_principals"] = raw["title_principals"].where(F.col("ordering") == LEAD_ORDERING)
     clean = without_markers(raw)
-    return title_catalog(*(clean[n] for n in EXPORTS))
+    return title_catalog(*(clean[n] for n in EXPORTS), columns)
 
 
 def key_audit(exports: dict[str, DataFrame]) -> DataFrame:
@@ -122,7 +132,7 @@ def key_audit(exports: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             df.agg(
                 F.count(F.lit(1)).alias("n_rows"),
-                (F.count_distinct(key) + F.max(F.when(key.isNull(), 1).otherwise(0))).cast("bigint").alias("n_distinct_keys"),
+                (F.count_distinct(key) + F.coalesce(F.max(F.when(key.isNull(), 1).otherwise(0)), F.lit(0))).cast("bigint").alias("n_distinct_keys"),
                 lead.alias("n_lead_rows"),
             ).select(F.lit(name).alias("table_name"), F.lit(EXPORT_KEYS[name]).alias("key_column"), "n_rows", "n_distinct_keys", "n_lead_rows")
         )

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 # The marker title-database exports use for a missing value.
 TSV_NULL_MARKER = r"\N"
@@ -45,12 +45,7 @@ def read_lines(spark: SparkSession, path: str, skip_header: bool = False) -> Dat
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every column a string; doubled quotes inside quotes are honoured."""
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    return _csv_reader(spark).option("inferSchema", False).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, null_value: str | None = TSV_NULL_MARKER) -> DataFrame:
@@ -74,7 +69,7 @@ def read_tsv(spark: SparkSession, path: str, null_value: str | None = TSV_NULL_M
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Header CSV file or folder of parts, with a declared schema or, failing that, inferred types."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = _csv_reader(spark)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -85,9 +80,21 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_typed(spark, path, None)
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Quotes are doubled inside quotes; a quoted empty text stays empty and a bare one is NULL."""
+    return spark.read.options(header=True, escape='"', nullValue="\u0000", emptyValue="")
+
+
+def _csv_writer(df: DataFrame, mode: str) -> DataFrameWriter:
+    """Text is written with its outer spaces, empty text as ``""``, and nested columns as JSON."""
+    nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    flat = df.withColumns({c: F.to_json(F.col(f"`{c}`")) for c in nested})
+    return flat.write.mode(mode).options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Multi-part CSV folder with a header in each part; ``mode`` 'overwrite' or 'error'."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    _csv_writer(df, mode).csv(path)
 
 
 def write_csv_single(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -96,7 +103,7 @@ def write_csv_single(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     ``repartition(1)`` adds a shuffle into one task but keeps the upstream
     stages parallel (``coalesce(1)`` would collapse them too).
     """
-    df.repartition(1).write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    _csv_writer(df.repartition(1), mode).csv(path)
 
 
 def write_key_value(df: DataFrame, key: str, value: str, path: str, mode: str = "overwrite") -> None:

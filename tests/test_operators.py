@@ -306,3 +306,25 @@ def test_final_table_equals_survivors_of_the_fanout(spark, data_root, folder):
     direct = movies.merge_final_from_sources(box, site, catalog)
     via_wide = movies.merge_final(movies.merge_wide(box, site, catalog))
     assert_same_rows([tuple(r) for r in direct.collect()], [tuple(r) for r in via_wide.collect()])
+
+
+def test_long_fractions_truncate_and_line_ends_are_not_ignored(spark):
+    texts = ["6.99999999996", "-6.99999999996", ".5", "-.9", "1e3", "2.9e0", "99999999999", "12\r", "+7."]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "x string").select(lenient_int("x")).collect()]
+    assert got == [6, -6, 0, 0, 1000, 2, None, None, 7]
+    line = spark.createDataFrame([("a,b,,\r",)], "line string")
+    assert line.select(F.size(plain_fields(F.col("line")))).head()[0] == 4
+
+
+def test_totals_of_empty_tables(spark):
+    empty = spark.createDataFrame([], "line string")
+    assert [tuple(r) for r in aggregates.distinct_lines_total(empty).collect()] == [(True, None, 0)]
+    assert tuple(aggregates.key_cardinality(empty, ["line"]).head()) == (0, 0)
+
+
+def test_every_token_has_a_vector(spark):
+    rows = [("a", ["x", "y"], []), ("b", ["z"], []), ("c", [], [])]
+    df = spark.createDataFrame(rows, "k string, t array<string>, none array<string>")
+    out = {r["k"]: r for r in features.word2vec_embed(df, ["t", "none"], size=3).collect()}
+    assert any(out["a"]["t_vec"]) and any(out["b"]["t_vec"]) and out["c"]["t_vec"] == [0.0] * 3
+    assert all(r["none_vec"] == [0.0] * 3 for r in out.values())

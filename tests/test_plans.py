@@ -31,6 +31,14 @@ def test_catalog_filters_reach_the_scan(spark, data_root):
     assert "In(titleType, [movie,tvMovie])" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "unread"),
+    [("catalog_numeric_means", "title_principals"), ("catalog_numeric_means", "title_crew"), ("keyed_train_test_split", "name_basics"), ("unmatched_movie_ids", "lens_ratings"), ("unmatched_movie_ids", "title_principals")],
+)
+def test_exports_without_a_wanted_column_are_not_read(spark, data_root, name, unread):
+    assert not any(unread in path for path in JOBS[name](spark, f"{data_root}/sf0.001").inputFiles())
+
+
 def test_rankings_limit_before_the_single_partition(spark, data_root):
     df = movies.performer_leaderboards(spark, f"{data_root}/sf0.001")
     df.collect()

@@ -120,3 +120,13 @@ def test_raw_exports_to_monthly_performance(spark, scratch, data_root):
     final = movies.merge_final_from_sources(chart, site, catalog)
     expected = movies.monthly_performance(spark, folder)
     assert_same_rows([tuple(r) for r in movies.month_performance(final).collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_csv_keeps_every_text_apart(spark, scratch):
+    # Made-up texts: outer spaces, empty and missing values, quotes, commas and arrays.
+    texts = [" Heat ", "", None, 'a "b", c', '"', ",", "x", "it\\'s"]
+    df = spark.createDataFrame([(str(k), t, [t, "y"]) for k, t in enumerate(texts)], "k string, t string, a array<string>")
+    write_csv_single(df, f"{scratch}/texts")
+    back = {r["k"]: r for r in read_csv_strings(spark, f"{scratch}/texts").collect()}
+    assert [back[str(k)]["t"] for k in range(len(texts))] == texts
+    assert back["0"]["a"] == '[" Heat ","y"]'
