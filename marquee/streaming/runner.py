@@ -58,15 +58,15 @@ def table_stream(
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = _split_file_path(spark, path, fmt)
+    folder, name = _split_file_path(spark, path, fmt, schema)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     return reader.load(folder)
 
 
-def _split_file_path(spark: SparkSession, path: str, fmt: str) -> tuple[str, str | None]:
+def _split_file_path(spark: SparkSession, path: str, fmt: str, schema) -> tuple[str, str | None]:
     clean = path.rstrip("/")
-    files = spark.read.format(fmt).load(clean).inputFiles()
+    files = spark.read.schema(schema).format(fmt).load(clean).inputFiles()
     is_file = len(files) == 1 and files[0].rstrip("/").endswith(clean.split("://")[-1])
     if is_file:
         folder, _, name = clean.rpartition("/")

@@ -7,12 +7,13 @@ checkpoint when the remaining files arrive.
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from marquee.plans import lens, weather
-from marquee.streaming import jobs
+from marquee.streaming import jobs, runner
 from tests.compare import assert_same_rows
 
 RATINGS = "userId bigint, movieId bigint, rating double, timestamp bigint"
@@ -108,3 +109,9 @@ def test_max_temperature_stream_over_text_files(spark, scratch, data_root):
     got = jobs.stream_max_temperature(spark, source, f"{scratch}/job", 1, fmt="text")
     expected = weather.max_temperature(spark.createDataFrame([(x,) for x in lines], "line string"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_a_stream_starts_on_an_empty_folder(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    stream = runner.table_stream(spark, f"{scratch}/landing", "line string")
+    assert stream.isStreaming and stream.columns == ["line"]
