@@ -30,7 +30,7 @@ def chat_examples(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "
     conversation).  Turns after the last assistant turn, or all of a
     conversation without one, form a last example with nothing to train on.
 
-    Turns go by ``turn``, ties by role and text, repeated rows stay.  A null
+    Turns go by ``turn``, null first, ties by role and text; repeated rows stay.  A null
     conversation id is a conversation of its own; null roles and texts count
     as empty.  A conversation is one training document and is put together in
     one task.  Other columns are not read.
