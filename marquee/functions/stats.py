@@ -25,30 +25,6 @@ def pearson(x, y) -> Column:
     return F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
 
-def sample_variance(c) -> Column:
-    """Sample variance (divided by n - 1); NULL when fewer than two values."""
-    return F.var_samp(_col(c))
-
-
-def sample_stddev(c) -> Column:
-    """Sample standard deviation; NULL when fewer than two values."""
-    return F.stddev_samp(_col(c))
-
-
-def lower_median(name: str) -> Column:
-    """Exact lower median of column ``name``: the smallest v with at least half the values <= v.
-
-    Spark's ``percentile_disc`` keeps one counter per distinct value, so its
-    memory grows with the number of distinct values, not with rows.
-    """
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`)")
-
-
-def interpolated_quantiles(c, fractions) -> Column:
-    """Exact quantiles with linear interpolation between neighbours (as in pandas)."""
-    return F.percentile(_col(c), F.array(*[F.lit(float(f)) for f in fractions]))
-
-
 def approx_quantile(c, fraction: float, accuracy: int = 10000) -> Column:
     """Quantile within a rank error of ``n / accuracy`` from a bounded-size sketch."""
     return F.percentile_approx(_col(c), fraction, accuracy)

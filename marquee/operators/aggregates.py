@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.fields import plain_fields
-from marquee.functions.stats import approx_quantile, lower_median
+from marquee.operators.quantiles import lower_medians
 
 
 def long_form(wide: DataFrame, rows: Sequence[dict[str, Column]]) -> DataFrame:
@@ -127,14 +127,14 @@ def group_collect_set(df: DataFrame, key: str, value: str, alias: str = "values"
     return pairs.groupBy(key).agg(F.array_sort(F.collect_list(value)).alias(alias))
 
 
-def group_mean_median(df: DataFrame, key: str, measures: Sequence[str], exact: bool = True) -> DataFrame:
-    """Mean and median of several measures per key; exact lower median or a bounded sketch."""
-    aggs = []
-    for m in measures:
-        aggs.append(F.avg(m).alias(f"avg_{m}"))
-        med = lower_median(m) if exact else approx_quantile(m, 0.5)
-        aggs.append(med.alias(f"median_{m}"))
-    return df.groupBy(key).agg(*aggs)
+def group_mean_median(df: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    """Mean and exact lower median of several measures per non-null ``key``.
+
+    Reads ``df`` twice: once for the medians, once for the means.
+    """
+    found = lower_medians(df, measures, [key])
+    medians = found.groupBy(key).agg(*[F.max(F.when(F.col("column_name") == m, F.col("median"))).alias(f"median_{m}") for m in measures])
+    return df.groupBy(key).agg(*[F.avg(m).alias(f"avg_{m}") for m in measures]).join(medians, key, "left")
 
 
 def conditional_counts(

@@ -18,19 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.stats import lower_median
 from marquee.operators.joins import join_spreading_nulls
+from marquee.operators.quantiles import fit_medians
 from marquee.session import materialize
 
 # --------------------------------------------------------------- imputation
 
 
-def fit_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Exact lower median of each column's non-null values (one aggregate row)."""
-    row = df.agg(*[lower_median(c).alias(c) for c in cols]).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in cols}
-
-
 def impute_median(
     df: DataFrame, cols: Sequence[str], medians: dict[str, float | None] | None = None, suffix: str = "_imputed"
 ) -> tuple[DataFrame, dict[str, float | None]]:

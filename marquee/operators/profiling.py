@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from marquee.functions.stats import approx_quantile, interpolated_quantiles, lower_median, pearson
-from marquee.operators.aggregates import long_form
+from marquee.functions.stats import approx_quantile, pearson
+from marquee.operators.aggregates import key_cardinality, long_form
+from marquee.operators.quantiles import fit_medians, fit_quartiles
 
 
 def _stack(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
@@ -66,12 +67,12 @@ def mean_over_all_rows(df: DataFrame, col: str) -> DataFrame:
 
 def median_exact(df: DataFrame, cols: Sequence[str], out_type: str | None = None) -> DataFrame:
     """Exact lower median of each column (relative error 0), cast back to the input type."""
-    wide = df.agg(*[lower_median(c).alias(f"m{i}") for i, c in enumerate(cols)])
+    medians = fit_medians(df, cols)
     return long_form(
-        wide,
+        df.sparkSession.range(1),
         [
-            {"column_name": F.lit(c), "median": F.col(f"m{i}").cast(out_type or df.schema[c].dataType.simpleString())}
-            for i, c in enumerate(cols)
+            {"column_name": F.lit(c), "median": F.lit(medians[c]).cast(out_type or df.schema[c].dataType.simpleString())}
+            for c in cols
         ],
     )
 
@@ -215,7 +216,11 @@ def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    Reads ``df`` twice: once for the quartiles, once for the rest.
+    """
+    quarters, missing = fit_quartiles(df, cols), [None] * 3
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -224,7 +229,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"av{i}"),
             F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"mn{i}"),
-            interpolated_quantiles(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(x).alias(f"mx{i}"),
         ]
     wide = df.agg(*aggs)
@@ -237,9 +241,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 "mean": F.col(f"av{i}"),
                 "std": F.col(f"sd{i}"),
                 "min": F.col(f"mn{i}"),
-                "q25": F.get(F.col(f"q{i}"), 0),
-                "q50": F.get(F.col(f"q{i}"), 1),
-                "q75": F.get(F.col(f"q{i}"), 2),
+                "q25": F.lit(quarters.get(c, missing)[0]).cast("double"),
+                "q50": F.lit(quarters.get(c, missing)[1]).cast("double"),
+                "q75": F.lit(quarters.get(c, missing)[2]).cast("double"),
                 "max": F.col(f"mx{i}"),
             }
             for i, c in enumerate(cols)
@@ -359,18 +363,9 @@ def profile_table(
             )
         )
     if key is not None:
-        audit = key_cardinality_row(df, key)
+        audit = key_cardinality(df, [key]).withColumn("column_name", F.lit(key))
         parts.append(rows(audit, "keys", {"n_rows": F.col("n_rows"), "n_distinct": F.col("n_distinct_keys")}))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def key_cardinality_row(df: DataFrame, key: str) -> DataFrame:
-    """(column_name, n_rows, n_distinct_keys) for one key column; NULL counts as one value."""
-    k = F.col(key)
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        (F.count_distinct(k) + F.max(F.when(k.isNull(), 1).otherwise(0))).cast("bigint").alias("n_distinct_keys"),
-    ).select(F.lit(key).alias("column_name"), "n_rows", "n_distinct_keys")

@@ -28,8 +28,9 @@ def rank_top(
     method: str = "rank",
     tiebreak: Sequence[Column] = (),
     rank_col: str = "rank",
+    group: str | None = None,
 ) -> DataFrame:
-    """Rows ranked ``k`` or better by ``value`` descending (NULL values rank last).
+    """Rows ranked ``k`` or better by ``value`` descending (NULL values rank last), in each ``group`` if given.
 
     ``method`` is ``rank`` (gaps after ties), ``dense_rank`` (no gaps; all ties
     kept) or ``row_number`` (positions, ties broken by ``tiebreak``).  A
@@ -37,21 +38,25 @@ def rank_top(
     empty there unless that is intended.
     """
     order = [F.col(value).desc_nulls_last(), *tiebreak]
-    w = Window.orderBy(*order)
+    w = (Window.partitionBy(group) if group else Window).orderBy(*order)
     fn = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}[method]
     return df.withColumn(rank_col, fn().over(w)).where(F.col(rank_col) <= k)
 
 
-def top_dense_rank(df: DataFrame, key: str, measure: str, k: int = 10) -> DataFrame:
-    """Groups holding the ``k`` highest distinct mean values; every tie is kept."""
-    means = df.groupBy(key).agg(F.avg(measure).alias("value"))
-    return rank_top(means, "value", k, "dense_rank")
+def rank_with_ties(df: DataFrame, group: str, value: str, k: int, dense: Sequence[str] = ()) -> DataFrame:
+    """Rows of each ``group`` ranked ``k`` or better by ``value`` descending, all ties kept; adds ``rank``.
 
-
-def top_rank(df: DataFrame, key: str, measure: str, k: int = 10) -> DataFrame:
-    """Groups whose rank by mean (with gaps after ties) is ``k`` or better."""
-    means = df.groupBy(key).agg(F.avg(measure).alias("value"))
-    return rank_top(means, "value", k, "rank")
+    Ranks have gaps after ties, except in the groups listed in ``dense``.  They
+    are found on the ``k`` highest different values of a group and how often
+    each occurs, so no task sorts the rows, however many share a value.  NULL ranks last.
+    """
+    counts = df.groupBy(F.col(group).alias("_group"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy("_group").orderBy(F.col("_value").desc_nulls_last())
+    top = counts.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k)
+    above = F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    rank = F.when(F.col("_group").isin(list(dense)), F.col("_place")).otherwise(above + 1).cast("int")
+    ranked = top.withColumn("rank", rank).where(F.col("rank") <= k).drop("_n", "_place")
+    return df.join(ranked, F.col(group).eqNullSafe(F.col("_group")) & F.col(value).eqNullSafe(F.col("_value"))).drop("_group", "_value")
 
 
 def top_by_count(df: DataFrame, key: str, k: int = 10) -> DataFrame:

@@ -142,7 +142,7 @@ def catalog_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and interpolated quartiles of each numeric catalog column."""
-    return describe_numeric(catalog(spark, data_dir, NUMERIC), list(NUMERIC))
+    return describe_numeric(stored_catalog(spark, data_dir, NUMERIC), list(NUMERIC))
 
 
 def describe_categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:

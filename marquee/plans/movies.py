@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.aggregates import group_mean_median
 from marquee.operators.cleaning import dedupe_by_key
 from marquee.operators.features import label_encode, minmax_scale, population_zscore
 from marquee.operators.profiling import column_summary, corr_matrix, corr_pairs, histogram
-from marquee.operators.ranking import rank_top, top_by_avg
+from marquee.operators.ranking import rank_top, rank_with_ties, top_by_avg
 from marquee.operators.joins import join_spreading_nulls, rows_of_top_groups
 from marquee.plans import box_office, lens, titles
 from marquee.session import materialize
@@ -214,6 +215,12 @@ def write_analysis_table(wide: DataFrame, path: str) -> None:
 # --------------------------------------------------------------- features
 
 
+def _measure(name: str) -> Column:
+    """A measured feature from its analysis column, NULL as 0."""
+    source = {feature: c for c, feature in NUMERIC}[name]
+    return F.coalesce(F.col(source).cast("double"), F.lit(0.0)).alias(name)
+
+
 def encode_features(analysis: DataFrame) -> DataFrame:
     """Short names, frequency codes for the 9 categoricals, NULL numbers as 0, all features double.
 
@@ -231,12 +238,17 @@ def encode_features(analysis: DataFrame) -> DataFrame:
     src = materialize(src, "analysis-rows")
     encoded, _ = label_encode(src, [c for c, _ in ENCODED], "_code")
     exprs = {name: F.col(f"{c}_code") for c, name in ENCODED}
-    exprs.update({name: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c, name in NUMERIC})
+    exprs.update({name: _measure(name) for name in MEASURED})
     return encoded.select(
         "title", F.col("title_lowercase").alias("title_lc"), *[exprs[f].cast("double").alias(f) for f in FEATURES]
     )
 
 
+def measured_columns(analysis: DataFrame) -> DataFrame:
+    """The titles and nine measured features of the feature table, which need no codes."""
+    return analysis.select("title", F.col("title_lowercase").alias("title_lc"), *[_measure(name) for name in MEASURED])
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_features(analysis_table(spark, data_dir))
 
@@ -257,12 +269,13 @@ def complete_month_rows(movies: DataFrame) -> DataFrame:
 
 def month_performance(movies: DataFrame) -> DataFrame:
     """Per release month: mean and lower median of gross and of the site rating."""
-    rows = complete_month_rows(movies)
-    return rows.groupBy("releaseMonth").agg(
-        F.avg("lifetime_gross").alias("avg_lifetime_gross"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lifetime_gross)").cast("bigint").alias("median_lifetime_gross"),
-        F.avg("imdb_averageRating").alias("avg_imdb_rating"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY imdb_averageRating)").cast("double").alias("median_imdb_rating"),
+    rows = materialize(complete_month_rows(movies), "month-rows")
+    return group_mean_median(rows, "releaseMonth", ["lifetime_gross", "imdb_averageRating"]).select(
+        "releaseMonth",
+        "avg_lifetime_gross",
+        F.col("median_lifetime_gross").cast("bigint").alias("median_lifetime_gross"),
+        F.col("avg_imdb_averageRating").alias("avg_imdb_rating"),
+        F.col("median_imdb_averageRating").alias("median_imdb_rating"),
     )
 
 
@@ -310,24 +323,14 @@ def leaderboards(movies: DataFrame) -> DataFrame:
         (F.sum("lifetime_gross").cast("double") / F.count("lifetime_gross")).alias("gross"),
         (F.sum(hundredths).cast("double") / F.count(hundredths) / 100).alias("rating"),
     )
-    specs = [
-        ("actor", "count", "row_number"),
-        ("actor", "gross", "dense_rank"),
-        ("actor", "rating", "rank"),
-        ("actress", "count", "row_number"),
-        ("actress", "gross", "rank"),
-        ("actress", "rating", "rank"),
-    ]
-    lists = []
-    for cat, measure, method in specs:
-        group = per_person.where(F.col("category") == cat).select("primaryName", F.col(measure).alias("value"))
-        tiebreak = [F.col("primaryName").asc_nulls_last()] if method == "row_number" else []
-        ranked = rank_top(group, "value", LEADERBOARD_SIZE, method, tiebreak)
-        lists.append(ranked.select(F.lit(f"{cat}_{measure}").alias("list_name"), "primaryName", "value", F.col("rank").cast("int")))
-    out = lists[0]
-    for part in lists[1:]:
-        out = out.unionByName(part)
-    return out
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ("count", "gross", "rating")])
+    lists = per_person.select("category", "primaryName", F.inline(measures)).select(
+        F.concat_ws("_", "category", "measure").alias("list_name"), "primaryName", "value", "measure"
+    )
+    lists = materialize(lists, "leaderboard-values")
+    counts = rank_top(lists.where("measure = 'count'"), "value", LEADERBOARD_SIZE, "row_number", [F.col("primaryName").asc_nulls_last()], group="list_name")
+    means = rank_with_ties(lists.where("measure <> 'count'"), "list_name", "value", LEADERBOARD_SIZE, dense=["actor_gross"])
+    return counts.select("list_name", "primaryName", "value", "rank").unionByName(means.select("list_name", "primaryName", "value", "rank"))
 
 
 def month_correlations(movies: DataFrame) -> DataFrame:
@@ -476,7 +479,7 @@ def unmatched_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of movie features with gross and of counts with rating means."""
-    return target_correlations(feature_table(spark, data_dir))
+    return target_correlations(measured_columns(analysis_table(spark, data_dir)))
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +497,7 @@ def feature_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measured_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine measured features with the titles, stored once: scaling fits on them, then applies."""
-    return materialize(feature_table(spark, data_dir).select("title", "title_lc", *MEASURED), "measured-features")
+    return materialize(measured_columns(analysis_table(spark, data_dir)), "measured-features")
 
 
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.fields import plain_fields, quoted_fields
 from marquee.functions.numbers import lenient_int
 from marquee.operators import aggregates, cleaning, features, models, profiling, ranking
+from marquee.operators.quantiles import fit_medians, fit_quartiles, lower_medians
 from marquee.plans import box_office, listings, movies, weather
 from tests.compare import assert_same_rows
 
@@ -328,3 +329,33 @@ def test_every_token_has_a_vector(spark):
     out = {r["k"]: r for r in features.word2vec_embed(df, ["t", "none"], size=3).collect()}
     assert any(out["a"]["t_vec"]) and any(out["b"]["t_vec"]) and out["c"]["t_vec"] == [0.0] * 3
     assert all(r["none_vec"] == [0.0] * 3 for r in out.values())
+
+
+def test_order_statistics_match_sorting(spark):
+    rnd = np.random.default_rng(3)
+    values = [(g, None if rnd.random() < 0.1 else int(v), float(v) / 4) for g in ("a", "b", None) for v in rnd.integers(0, 40, 301)]
+    values.append(("lone", 7, None))
+    df = spark.createDataFrame(values, "g string, x long, y double")
+    got = {(r["g"], r["column_name"]): r["median"] for r in lower_medians(df.repartition(5), ["x", "y"], ["g"]).collect()}
+    expected = {}
+    for g in ("a", "b", None, "lone"):
+        for name, k in (("x", 1), ("y", 2)):
+            present = sorted(v[k] for v in values if v[0] == g and v[k] is not None)
+            if present:
+                expected[g, name] = present[(len(present) - 1) // 2]
+    assert got == expected
+    found = fit_quartiles(df, ["x", "y"])
+    for name, k in (("x", 1), ("y", 2)):
+        assert np.allclose(found[name], np.percentile([v[k] for v in values if v[k] is not None], [25, 50, 75]))
+    empty = df.where("false")
+    assert fit_medians(empty, ["x"]) == {"x": None}
+    assert profiling.describe_numeric(empty, ["x"]).first()["q50"] is None
+
+
+def test_ranks_keep_thousands_of_ties(spark):
+    rows = [("r", f"p{k}", 5.0) for k in range(3000)] + [("r", "next", 4.0), ("d", "one", 9.0), ("d", "two", 9.0), ("d", "three", 8.0), ("d", "none", None)]
+    df = spark.createDataFrame(rows, "list string, name string, v double")
+    got = ranking.rank_with_ties(df, "list", "v", 10, dense=["d"]).collect()
+    assert sum(r["list"] == "r" and r["rank"] == 1 for r in got) == 3000
+    assert {r["name"]: r["rank"] for r in got if r["list"] == "d"} == {"one": 1, "two": 1, "three": 2, "none": 3}
+    assert not any(r["name"] == "next" for r in got)
