@@ -22,11 +22,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_decimal_text(c) -> Column:
-    """True when the text, trimmed of spaces, is a decimal number."""
-    return F.trim(_col(c)).rlike(DECIMAL_TEXT)
-
-
 def lenient_int(c) -> Column:
     """Text to int: trim spaces, parse a decimal number, truncate toward zero.
 

@@ -22,11 +22,6 @@ def long_form(wide: DataFrame, rows: Sequence[dict[str, Column]]) -> DataFrame:
     return wide.select(F.inline(F.array(*[F.struct(*[v.alias(k) for k, v in r.items()]) for r in rows])))
 
 
-def max_by_key(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
-    """Maximum of ``value`` per ``key``."""
-    return df.groupBy(key).agg(F.max(value).alias(alias or f"max_{value}"))
-
-
 def keyword_line_counts(lines: DataFrame, keywords: Sequence[str], col: str = "line") -> DataFrame:
     """Per keyword, the lines containing it as a case-insensitive substring; zeros kept.
 
@@ -66,16 +61,6 @@ def token_line_counts(
     return weighted.groupBy("token").agg(F.sum("w").cast("bigint").alias("n_lines"))
 
 
-def count_by_keys(df: DataFrame, keys: Sequence[str], alias: str = "n") -> DataFrame:
-    """Rows per composite key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
-
-
-def count_rows(df: DataFrame, alias: str = "n_rows") -> DataFrame:
-    """Total row count as a one-row DataFrame (blank and header lines count on text)."""
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 def record_shape_counts(lines: DataFrame, expected: int = 16, col: str = "line") -> DataFrame:
     """Counts of all, short, good and long lines against ``expected`` fields, in one scan."""
     n = F.size(plain_fields(F.col(col)))
@@ -111,11 +96,6 @@ def value_counts(df: DataFrame, col: str, drop_null: bool = False, alias: str =
     return src.groupBy(col).agg(F.count(F.lit(1)).alias(alias))
 
 
-def group_count_avg(df: DataFrame, key: str, value: str, count_alias: str = "n", avg_alias: str = "avg") -> DataFrame:
-    """Non-null count and mean of ``value`` per ``key`` (mean NULL when the count is 0)."""
-    return df.groupBy(key).agg(F.count(value).alias(count_alias), F.avg(value).alias(avg_alias))
-
-
 def group_collect_set(df: DataFrame, key: str, value: str, alias: str = "values") -> DataFrame:
     """Sorted distinct non-null values per key.
 

@@ -1,4 +1,4 @@
-"""Projection, filtering, cleaning, de-duplication and scalar column transforms.
+"""Type conversion, missing markers, de-duplication by key and date parts.
 
 Every function takes and returns a DataFrame and builds only declarative
 expressions, so Catalyst can push filters and column pruning down to the scan.
@@ -6,52 +6,13 @@ expressions, so Catalyst can push filters and column pruning down to the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from marquee.functions.numbers import DECIMAL_TEXT, lenient_int, lenient_integer, round_half_up
-
-# ------------------------------------------------------------------ projection
-
-
-def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
-    """Keep (and order) ``keep`` when given, then drop ``drop``; unknown drop names are ignored."""
-    out = df.select(*keep) if keep is not None else df
-    return out.drop(*list(drop))
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename several columns at once; names not present are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows matching a Column predicate or a SQL predicate string."""
-    return df.where(predicate)
-
-
-def filter_valid_readings(
-    df: DataFrame, value: str, missing: int, flag: str, allowed: Iterable[int | str]
-) -> DataFrame:
-    """Keep rows whose ``value`` is not the ``missing`` sentinel and whose ``flag`` is allowed."""
-    return df.where(F.col(value).isNotNull() & (F.col(value) != missing) & F.col(flag).isin(list(allowed)))
-
-
-def filter_field_count(parsed: DataFrame, lo: int, hi: int | None = None, column: str = "n_fields") -> DataFrame:
-    """Keep records with ``lo <= n_fields <= hi`` (``hi`` None means no upper bound)."""
-    cond = F.col(column) >= lo
-    if hi is not None:
-        cond = cond & (F.col(column) <= hi)
-    return parsed.where(cond)
-
-
-def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with NULL (or NaN) in any of ``subset`` (all columns when None)."""
-    return df.na.drop(how="any", subset=list(subset) if subset is not None else None)
+from marquee.functions.numbers import DECIMAL_TEXT, lenient_int, lenient_integer
 
 
 def sentinel_to_null(df: DataFrame, sentinel: str = r"\N", columns: Sequence[str] | None = None) -> DataFrame:
@@ -60,11 +21,6 @@ def sentinel_to_null(df: DataFrame, sentinel: str = r"\N", columns: Sequence[str
     return df.withColumns({c: F.when(F.col(c) != sentinel, F.col(c)) for c in targets})
 
 
-def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace NULL (and NaN in floating columns) per column with a given value."""
-    return df.na.fill(dict(values))
-
-
 def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns without ever failing: bad text gives NULL, fractions truncate for ints.
 
@@ -127,19 +83,6 @@ def coerce_numeric(df: DataFrame, missing_marker: str | None = r"\N") -> DataFra
     return df.withColumns({n: F.when(F.trim(F.col(n)).rlike(DECIMAL_TEXT), F.trim(F.col(n)).try_cast("double")) for n in numeric})
 
 
-# ------------------------------------------------------------ de-duplication
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove whole-row duplicates (NULLs compare equal)."""
-    return df.distinct()
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """The distinct values of one column, NULL included when present."""
-    return df.select(col).distinct()
-
-
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | tuple[str, str]] = ()) -> DataFrame:
     """One row per key: the first row under ``order``, then all remaining columns ascending.
 
@@ -167,24 +110,6 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | tupl
     )
 
 
-# ------------------------------------------------------- scalar transforms
-
-
-def lowercase_columns(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
-    """Lower-case text columns in place, or into ``<col><suffix>`` when a suffix is given."""
-    return df.withColumns({f"{c}{suffix}": F.lower(F.col(c)) for c in cols})
-
-
-def round_columns(df: DataFrame, cols: Sequence[str], scale: int = 2) -> DataFrame:
-    """Round half away from zero to ``scale`` decimals."""
-    return df.withColumns({c: round_half_up(c, scale) for c in cols})
-
-
-def replace_pattern(df: DataFrame, col: str, pattern: str, replacement: str) -> DataFrame:
-    """Regular-expression replace in one text column (every match)."""
-    return df.withColumn(col, F.regexp_replace(F.col(col), pattern, replacement))
-
-
 def split_date_parts(df: DataFrame, col: str, year: str = "releaseYear", month: str = "releaseMonth") -> DataFrame:
     """Year and month from a hyphenated date text; an absent or non-numeric part is NULL.
 
@@ -198,13 +123,3 @@ def split_date_parts(df: DataFrame, col: str, year: str = "releaseYear", month:
         return F.when(p.rlike(r"^[0-9]+$"), p.try_cast("int"))
 
     return df.withColumns({year: part(0), month: part(1)}).drop(col)
-
-
-def split_to_array(df: DataFrame, col: str, pattern: str = r",\s*", out: str | None = None) -> DataFrame:
-    """Split a delimited text column into an array (NULL stays NULL)."""
-    return df.withColumn(out or col, F.split(F.col(col), pattern, -1))
-
-
-def conditional_label(df: DataFrame, name: str, condition: Column, value: Column) -> DataFrame:
-    """Add ``name`` holding ``value`` where ``condition`` holds, NULL elsewhere."""
-    return df.withColumn(name, F.when(condition, value))

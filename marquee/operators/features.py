@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,17 +82,6 @@ def population_zscore(df: DataFrame, cols: Sequence[str], stats: dict | None = N
     return df.withColumns({c: _scaled(c, stats[c]["mean"], stats[c]["std_pop"]) for c in cols}), stats
 
 
-def assemble_vector(df: DataFrame, cols: Sequence[str], out: str = "features", handle_invalid: str = "error") -> DataFrame:
-    """Concatenate numeric and vector columns into one vector column."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid=handle_invalid).transform(df)
-
-
-def vector_to_columns(df: DataFrame, col: str, names: Sequence[str]) -> DataFrame:
-    """Unpack a vector column into named double columns (JVM-side, no Python UDF)."""
-    arr = vector_to_array(F.col(col))
-    return df.withColumns({n: arr[i] for i, n in enumerate(names)})
-
-
 # ---------------------------------------------------------- label encoding
 
 
@@ -178,11 +167,6 @@ def one_hot_slots(df: DataFrame, col: str, fill: str = "unknown") -> DataFrame:
     ).drop(f"{col}_code")
 
 
-def minmax_then_standardize(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict]:
-    """Min-max scaling followed by a population z-score, which equals the z-score alone."""
-    return population_zscore(df, cols)
-
-
 def one_hot_encode(
     df: DataFrame, cols: Sequence[str], handle_invalid: str = "error", drop_last: bool = True, suffix: str = "_vec"
 ) -> tuple[DataFrame, PipelineModel]:

@@ -35,13 +35,14 @@ def train_test_split(
     return df.where(b >= test_share), df.where(b < test_share)
 
 
-def regression_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """RMSE and R² (about the evaluated labels' own mean) in one aggregate."""
+def regression_metrics(predictions: DataFrame, *more: Column, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """RMSE and R² (about the evaluated labels' own mean), and any ``more`` aggregates, in one pass."""
     err = F.col(label) - F.col(prediction)
     return predictions.agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.when(F.var_pop(label) > 0, 1 - F.sum(err * err) / (F.var_pop(label) * F.count(F.lit(1)))).alias("r2"),
+        *more,
     )
 
 

@@ -164,12 +164,6 @@ def corr_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], nulls: str = "pa
     )
 
 
-def corr_with_target(df: DataFrame, cols: Sequence[str], target: str, nulls: str = "pairwise") -> DataFrame:
-    """Pearson r of each column with ``target``, sorted by signed r descending."""
-    pairs = corr_pairs(df, [(target, c) for c in cols], nulls)
-    return pairs.select(F.col("col_a").alias("target"), F.col("col_b").alias("column_name"), "r").orderBy(F.col("r").desc_nulls_last())
-
-
 def corr_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "pairwise") -> DataFrame:
     """All-pairs Pearson matrix as (col_a, col_b, r) over the upper triangle, in column order.
 

@@ -15,12 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column | str], limit: int | None = None) -> DataFrame:
-    """Multi-key sort with an optional limit."""
-    out = df.orderBy(*order)
-    return out.limit(limit) if limit is not None else out
-
-
 def rank_top(
     df: DataFrame,
     value: str,
@@ -59,12 +53,6 @@ def rank_with_ties(df: DataFrame, group: str, value: str, k: int, dense: Sequenc
     return df.join(ranked, F.col(group).eqNullSafe(F.col("_group")) & F.col(value).eqNullSafe(F.col("_value"))).drop("_group", "_value")
 
 
-def top_by_count(df: DataFrame, key: str, k: int = 10) -> DataFrame:
-    """At most ``k`` most frequent keys; ties go to the smaller key, NULL last."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.col("n").desc(), F.col(key).asc_nulls_last()).limit(k)
-
-
 def top_by_avg(df: DataFrame, key: str, measure: str, k: int = 20) -> DataFrame:
     """At most ``k`` groups with the highest mean ``measure``; ties by key ascending, NULL last."""
     means = df.groupBy(key).agg(F.avg(measure).alias("avg"), F.count(F.lit(1)).alias("n"))

@@ -21,6 +21,7 @@ from marquee.operators.models import (
     kmeans_cluster,
     linear_regression,
     random_forest_regression,
+    regression_metrics,
     train_test_split,
 )
 from marquee.plans import movies
@@ -89,19 +90,10 @@ def rating_model(cat: DataFrame, estimator: str, model_path: str | None = None)
     train_stats = train.agg(F.count(F.lit(1)).alias("n_train"), F.avg("label").alias("train_mean")).first()
     train_mean = train_stats["train_mean"]
     baseline = F.sqrt(F.avg((F.col("label") - F.lit(train_mean)) * (F.col("label") - F.lit(train_mean))))
-    scored = predictions.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("rmse"),
-        F.when(
-            F.var_pop("label") > 0,
-            1 - F.sum((F.col("label") - F.col("prediction")) ** 2) / (F.var_pop("label") * F.count(F.lit(1))),
-        ).alias("r2"),
-        baseline.alias("baseline_rmse"),
-    )
-    metrics = scored.select(
+    metrics = regression_metrics(predictions, baseline.alias("baseline_rmse")).select(
         F.lit(estimator).alias("model"),
         F.lit(train_stats["n_train"]).cast("bigint").alias("n_train"),
-        "n_test",
+        F.col("n").alias("n_test"),
         "rmse",
         "r2",
         "baseline_rmse",

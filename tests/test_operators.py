@@ -359,3 +359,17 @@ def test_ranks_keep_thousands_of_ties(spark):
     assert sum(r["list"] == "r" and r["rank"] == 1 for r in got) == 3000
     assert {r["name"]: r["rank"] for r in got if r["list"] == "d"} == {"one": 1, "two": 1, "three": 2, "none": 3}
     assert not any(r["name"] == "next" for r in got)
+
+
+def test_numeric_conversion_decides_per_column(spark):
+    rows = [("1.5", "7", "a", "\\N"), (" 2 ", "\\N", "3", "\\N"), (None, "-1e2", "4", None)]
+    df = spark.createDataFrame(rows, "x string, y string, t string, gone string")
+    got = cleaning.coerce_numeric(df)
+    assert [f.dataType.simpleString() for f in got.schema] == ["double", "double", "string", "double"]
+    assert [tuple(r) for r in got.collect()] == [(1.5, 7.0, "a", None), (2.0, None, "3", None), (None, -100.0, "4", None)]
+
+
+def test_lenient_casts_truncate_and_never_fail(spark):
+    df = spark.createDataFrame([("6.99999999996", "9e18", "x1", 2.9), ("-6.9", "12", " 1.5 ", float("nan"))], "i string, b string, d string, f double")
+    got = cleaning.cast_lenient(df, {"i": "int", "b": "bigint", "d": "double", "f": "int"})
+    assert [tuple(r) for r in got.collect()] == [(6, 9 * 10**18, None, 2), (-6, 12, 1.5, None)]
