@@ -102,7 +102,10 @@ def kmeans_cluster(
     while True:
         assigned = df.withColumn(out, _nearest(cols, centers))
         means = _cluster_means(assigned, cols, out)
-        own = F.coalesce(*[F.when(F.col(out) == i, _squared_distance(cols, mean)) for i, mean in means.items()])
+        # The cluster is named once, since Spark puts its whole expression wherever it is named.
+        table = F.array(*[F.array(*[F.lit(v) for v in means.get(i, [0.0] * len(cols))]) for i in range(max(means, default=0) + 1)])
+        squares = F.zip_with(F.array(*[F.col(c).cast("double") for c in cols]), F.get(table, F.col(out)), lambda x, m: (x - m) * (x - m))
+        own = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
         nearest = F.array_min(F.array(*[_squared_distance(cols, mean) for mean in means.values()]))
         moved = assigned.where(own - nearest > 1e-9).limit(1).count()
         if moved == 0:

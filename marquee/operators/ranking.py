@@ -1,9 +1,9 @@
 """Sorting, top-k and global rankings.
 
-Global rankings use an unpartitioned window filtered directly on the rank, so
-Spark plans a partial ``WindowGroupLimit`` in every task before the single
-final partition: that partition receives at most about k rows per task, not
-the whole input.  Top-k without ranks uses ``orderBy().limit()``, planned as
+Rankings by position filter a window directly on the rank, so Spark plans a
+partial ``WindowGroupLimit`` in every task: the final partition receives at
+most about k rows per task, not the whole input.  Where all ties stay,
+``rank_with_ties`` ranks distinct values instead of rows.  Top-k without ranks uses ``orderBy().limit()``, planned as
 ``TakeOrderedAndProject``.
 """
 
