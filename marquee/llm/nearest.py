@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, with forests of sorted hash strings."""
+"""Nearest neighbours by inner product: exact, or approximate with forests of sorted hash strings."""
 
 from __future__ import annotations
 
@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 TREES = 24
 BITS = 32  # length of a hash string
 LEAST = 1024  # candidates to look for at least, however small the block
-ROWS, QUERIES = 8192, 32768  # rows in one forest, queries that visit it at once
+ROWS, QUERIES = 8192, 32768  # rows in one block, queries that visit it at once
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 1.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``, its own id left out.
 
-    Rows are dealt over blocks by id, and each block is indexed by a forest.
-    In a tree, rows are sorted by a long string of hash bits.  A query descends
-    in all trees to its longest matching prefixes, then ascends in all of them
-    at once, bit by bit, until ``share`` of the block, and no fewer than 1024, are candidates.  Their
-    original vectors are scored in double precision.  ``share`` = 1 is exact.
+    Rows are dealt over blocks by id, and every query is scored against every
+    row of each block, in double precision.  With ``share`` below 1 the result is approximate:
+    each block is indexed by a forest, in whose trees rows are sorted by a long string of hash bits.
+    A query descends in all trees to its longest matching prefixes, then ascends in all of them
+    at once, bit by bit, until ``share`` of the block's different vectors, and no fewer than 1024,
+    are candidates.  Only those and their copies are scored.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal
     scores rank by id.  Vectors that are null, empty or zero, or that hold a null,
@@ -37,7 +38,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
 
     def search(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = [
-            search_forest(*_arrays(rows[rows["size"] == size]), *_arrays(part), k, share)
+            search_block(*_arrays(rows[rows["size"] == size]), *_arrays(part), k, share)
             for size, part in wanted.groupby("size")
             if (rows["size"] == size).any()
         ]
@@ -49,22 +50,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def search_forest(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> pd.DataFrame:
+def search_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> pd.DataFrame:
     """Search one block of rows; the best ``k`` candidates of each query."""
-    draw = np.random.default_rng(5)
-    planes = draw.standard_normal((rows.shape[1], TREES * BITS))
-    # Rows of different length get one more component that makes all equally long, so that
-    # the angle to a query, whose extra component is zero, ranks them by inner product.
-    norms = (rows * rows).sum(axis=1)
-    level = np.sqrt(np.maximum(0, norms.max() - norms))
-    hashed = _strings(rows @ planes + level[:, None] * draw.standard_normal(TREES * BITS))
-    asked = _strings(queries @ planes)
-    order = np.argsort(hashed, axis=0, kind="stable")
-    arrays = np.take_along_axis(hashed, order, axis=0)
-    need = min(len(ids), max(LEAST, int(np.ceil(share * len(ids)))))
+    distinct, copy_of = np.unique(rows, axis=0, return_inverse=True)
+    need = min(len(distinct), max(LEAST, int(np.ceil(share * len(distinct)))))
+    if need == len(distinct):
+        hits = ((at, np.ones(need, bool)) for at in range(len(queries)))
+    else:
+        hits = _ascend(*_forest(distinct, queries), need)
     found = []
-    for at, candidates in _ascend(arrays, order, asked, need):
-        candidates = candidates[ids[candidates] != query_ids[at]]
+    for at, hit in hits:
+        candidates = np.flatnonzero(hit[copy_of] & (ids != query_ids[at]))
         scores = (rows[candidates] * queries[at]).sum(axis=1)
         if len(scores) > k:
             least = np.partition(scores, -k)[-k]
@@ -74,8 +70,21 @@ def search_forest(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, quer
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
+def _forest(rows: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hash strings of each tree, the rows in that order, and the queries' strings."""
+    draw = np.random.default_rng(5)
+    planes = draw.standard_normal((rows.shape[1], TREES * BITS))
+    # Rows of different length get one more component that makes all equally long, so that
+    # the angle to a query, whose extra component is zero, ranks them by inner product.
+    norms = (rows * rows).sum(axis=1)
+    level = np.sqrt(np.maximum(0, norms.max() - norms))
+    hashed = _strings(rows @ planes + level[:, None] * draw.standard_normal(TREES * BITS))
+    order = np.argsort(hashed, axis=0, kind="stable")
+    return np.take_along_axis(hashed, order, axis=0), order, _strings(queries @ planes)
+
+
 def _ascend(arrays: np.ndarray, order: np.ndarray, asked: np.ndarray, need: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query, the rows on the longest prefixes at which all trees together hold ``need`` different rows."""
+    """For each query, which rows are on the longest prefixes at which all trees together hold ``need`` different rows."""
     waiting = np.arange(len(asked))
     for free in range(BITS + 1):  # bits at the end that may differ
         low = (asked[waiting] >> np.uint64(free)) << np.uint64(free)
@@ -89,7 +98,7 @@ def _ascend(arrays: np.ndarray, order: np.ndarray, asked: np.ndarray, need: int)
                 hit[order[first[at, tree] : end[at, tree], tree]] = True
             if np.count_nonzero(hit) >= need:
                 done[at] = True
-                yield waiting[at], np.flatnonzero(hit)
+                yield waiting[at], hit
         waiting = waiting[~done]
         if not len(waiting):
             return

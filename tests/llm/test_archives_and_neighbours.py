@@ -44,3 +44,17 @@ def test_neighbours_by_inner_product(spark, monkeypatch):
     exact = nearest.nearest_neighbours(table, table.where("vec_id in (7, 8, 100)"), k=10, share=1.0).toPandas().sort_values(["query_id", "rank"])
     assert {q: part["vec_id"].tolist() for q, part in exact.groupby("query_id")} == {q: _exact(ids, rows, q, 10) for q in (7, 8, 100)}
     assert nearest.nearest_neighbours(table.limit(0), table, k=3).count() == 0
+
+
+def test_neighbours_are_complete_whatever_the_copies(spark):
+    draw = np.random.default_rng(4)
+    rows = draw.standard_normal((2400, 64))
+    rows[::3] = rows[0]  # a large group of copies, made for the test
+    table = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    queries = table.where("vec_id % 30 = 1")
+    ids = list(range(2400))
+    wanted = {q: _exact(ids, rows, q, 20) for q in range(1, 2400, 30)}
+    found = nearest.nearest_neighbours(table, queries).toPandas().sort_values(["query_id", "rank"])
+    assert {q: part["vec_id"].tolist() for q, part in found.groupby("query_id")} == wanted
+    part = nearest.nearest_neighbours(table, queries, share=0.7).toPandas()
+    assert np.mean([len(set(wanted[q]) & set(near["vec_id"])) / 20 for q, near in part.groupby("query_id")]) >= 0.9
