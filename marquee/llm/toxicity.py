@@ -25,15 +25,17 @@ EXCEPTIONS = ("class clown", "clown fish", "trash bag", "trash bin", "trash can"
 STEMS = (4, 5, 7)  # word beginnings of these lengths count as terms too
 _WORD = re.compile(r"[^\W\d_]{3,}")
 _FOREIGN = re.compile("[" + "".join(HOMOGLYPHS) + "]")
-_LATIN = re.compile(r"[a-z]")
 
 
 def fold(text: str) -> str:
-    """Lower case, with digit substitutions undone, and look-alike letters where Latin ones occur as well."""
+    """Lower case, with digits, signs and look-alike letters as the Latin letters they resemble.
+
+    Each character folds alike in every text, so a word is the same term whatever stands around it.
+    """
     text = text.lower()
     for sign, letter in SUBSTITUTES.items():
         text = text.replace(sign, letter)
-    if _FOREIGN.search(text) and _LATIN.search(text):
+    if _FOREIGN.search(text):
         for sign, letter in HOMOGLYPHS.items():
             text = text.replace(sign, letter)
     return text

@@ -78,6 +78,19 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, empty).where("toxicity >= 0.5").count() == 0
 
 
+def test_toxic_words_are_found_whatever_script_surrounds_them(spark):
+    draw = random.Random(7)
+    plain = "лодка река небо город зима поле звезда дорога".split()
+    rows = [(k, _sentence(draw, plain) + " жупрак" * (k % 4 == 0), int(k % 4 == 0)) for k in range(200)]  # a made-up insult
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    texts = ["река жупрак", "река жупрак 2019", "река жупрак http://x.org", "река жупр4к", "река 2019 http://x.org"]
+    scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), lexicon)
+    assert [r["toxicity"] >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True] * 4 + [False]
+    latin = toxicity.Lexicon({"hopex": 1.0})  # made up as well; written below in Cyrillic letters alone
+    assert latin.density("that is a норех", latin.matcher()) > 0
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
     urls = [
