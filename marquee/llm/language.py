@@ -34,9 +34,9 @@ class KernelClassifier:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[str], landmarks: int, ridge: float = 0.1) -> KernelClassifier:
+    def fit(cls, present: np.ndarray, labels: list[str], landmarks: int, ridge: float = 0.1) -> KernelClassifier:
+        """Learn from the n-gram presence of some texts, a row each, and their labels."""
         names = sorted(set(labels))
-        present = np.array([gram_presence(t) for t in texts])
         # Every language gets its share of landmarks: the texts are taken in turn.
         turn = pd.Series(labels).groupby(labels).cumcount().to_numpy()
         chosen = np.argsort(turn, kind="stable")[:landmarks]
@@ -79,16 +79,25 @@ def gram_presence(text: str) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500, landmarks: int = 96) -> KernelClassifier | None:
-    """Learn from a sample of at most ``per_language`` texts each, of up to 20,000 characters.
+    """Learn from a sample of about ``per_language`` texts each, of any length.
 
-    Rows with null text or language are left out; with none left there is no model.
+    Only the presence of their n-grams, 8 KB for each text, and their first 100 characters come to the driver.
+    Rows with null or empty text or null language are left out; with none left there is no model.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null and length(text) between 1 and 20000")
-    sample = stratified_sample(rows, "lang", F.xxhash64("text"), per_language).toPandas()
+
+    @F.pandas_udf("binary")
+    def presence(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(gram_presence(text)).tobytes() for text in texts], dtype=object)
+
+    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).where("text <> '' and lang is not null")
+    # Drawn by hash before the texts are read, so that only those of the sample are.
+    drawn = rows.select("lang", F.substring("text", 1, 100).alias("start"), F.xxhash64("text").alias("draw"), presence("text").alias("present"))
+    sample = stratified_sample(drawn, "lang", F.col("draw"), per_language).toPandas()
     if sample.empty:
         return None
-    sample = sample.sort_values(["lang", "text"])
-    return KernelClassifier.fit(sample["text"].tolist(), sample["lang"].tolist(), landmarks)
+    sample = sample.sort_values(["lang", "start", "draw"])
+    bits = np.frombuffer(b"".join(sample["present"]), np.uint8).reshape(len(sample), -1)
+    return KernelClassifier.fit(np.unpackbits(bits, axis=1).view(bool), sample["lang"].tolist(), landmarks)
 
 
 def identify_languages(docs: DataFrame, model: KernelClassifier | None, text_col: str = "text") -> DataFrame:

@@ -58,6 +58,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in nothing.select("lang_pred").collect()} == {"und"}
 
 
+def test_a_language_of_long_texts_only_is_learned(spark):
+    draw = random.Random(4)
+    words = {"en": "the of and with this river house through night".split(), "de": "der und nicht ein über fluss haus durch schön".split()}
+    rows = [(k, _sentence(draw, words[lang]) * (800 if lang == "de" else 1), lang) for k, lang in enumerate(["en", "de"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert min(len(text) for _, text, lang in rows if lang == "de") > 20_000
+    model = language.fit_languages(docs)
+    new = spark.createDataFrame([(_sentence(draw, words[lang]), lang) for lang in ["en", "de"] * 5], "text string, lang string")
+    assert language.identify_languages(new, model).where("lang_pred = lang").count() == 10
+
+
 def test_toxicity_of_held_out_texts(spark):
     draw = random.Random(5)
     plain = [f"{a}{b}" for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sal", "vor", "nim", "dax")]
