@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language, mixing, near_dedup, nearest, packing, toxicity, url_filter
+from marquee.llm import exact_dedup, language, mixing, near_dedup, nearest, packing, resampling, toxicity, url_filter
 
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -73,3 +73,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     mixed = mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five percent of the documents, drawn so that their words are spread like those of the benchmark texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
