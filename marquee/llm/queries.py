@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language, mixing, near_dedup, nearest, packing, resampling, toxicity, url_filter
+from marquee.llm import exact_dedup, language, mixing, near_dedup, nearest, packing, resampling, toxicity, url_filter, vector_codes
 
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -78,3 +78,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five percent of the documents, drawn so that their words are spread like those of the benchmark texts."""
     return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector as 16 one-byte codes, with its error, the error of its label and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+    summed = vector_codes.with_group_total(coded, "label", "error", "label_error")
+    return summed.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
