@@ -40,7 +40,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
     empty target makes rare features gain.  Other columns are not read.
     """
     gains = bucket_gains(bucket_counts(docs, text_col), bucket_counts(target, text_col))
-    weighed = _weighed(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")), gains)
+    # Stored, as the sort below reads its input twice.
+    weighed = materialize(_weighed(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")), gains), "weighed-documents")
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-1000 * F.log(-F.log((draw + 0.5) / 4294967296.0)))
     return _ranked(weighed.withColumn("score", F.col("weight") + noise), percent, min_words)
