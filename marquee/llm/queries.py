@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language, mixing, near_dedup, nearest, packing, resampling, toxicity, url_filter, vector_codes
+from marquee.llm import exact_dedup, language, mixing, near_dedup, nearest, packing, repeated_text, resampling, toxicity, url_filter, vector_codes
 
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -85,3 +85,9 @@ def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     coded, books = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
     summed = vector_codes.with_group_total(coded, "label", "error", "label_error")
     return summed.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes and more that an earlier one has."""
+    left = repeated_text.remove_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
