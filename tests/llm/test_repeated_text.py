@@ -46,11 +46,13 @@ def made_up_rows():
         rows.append((int(i * 7 % 121), "".join(parts)))
     rows += [(200 + i, rows[i][1]) for i in range(20)]  # whole copies
     rows += [(300, None), (301, ""), (302, "a" * 300), (303, "ab" * 100), (304, "a" * 49), (305, "a" * 60 + "b" * 60), (-5, passages[1])]
+    long = prose(900)
+    rows += [(400, prose(100) + long), (401, long[700:4000]), (402, prose(20) + long[1500:])]  # whole blocks in common
     rows += [rows[3], (None, passages[2]), (10, passages[0] + "!"), (306, "x" + rows[5][1])]  # repeated row, no id, one id with two texts
     return rows
 
 
-@pytest.mark.parametrize(("length", "crowded"), [(50, 10_000), (50, 3), (21, 10_000)])
+@pytest.mark.parametrize(("length", "crowded"), [(50, 10_000), (50, 10), (21, 10_000)])
 def test_removed_bytes_equal_a_plain_search(spark, length, crowded):
     rows = made_up_rows()
     frame = spark.createDataFrame([(i, t, "clash", 1) for i, t in rows], SCHEMA).repartition(5)
