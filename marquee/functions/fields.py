@@ -80,21 +80,21 @@ def parse_delimited(lines, positions: dict, col: str = "line"):
 
 # ---------------------------------------------------------------- quoted CSV
 
-# One field per match, each preceded by a comma (a comma is put in front of the
-# line): either a double-quoted field with doubled inner quotes that ends at a
-# comma or the end, or any run of non-comma characters.
-_QUOTED_FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|\z)|[^,]*)'
+# A field and the comma before it (a comma is put in front of the line): commas
+# between double quotes do not split, wherever the quotes stand in the field.  A
+# quote left open runs to the end of the line.
+QUOTE_AWARE_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 _WHOLE_QUOTED = r'^"[^"]*(?:""[^"]*)*"\z'
 
 
 def quoted_fields(c) -> Column:
     """Split on commas outside double quotes; unquote quoted fields.
 
-    A quoted field loses its enclosing quotes and each doubled quote inside
+    A field in quotes loses them and each doubled quote inside
     becomes one quote.  Field count equals ``size`` of the result; an empty
     line yields one empty field.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_QUOTED_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(QUOTE_AWARE_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

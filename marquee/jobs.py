@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import box_office, catalog_stats, exercises, lens, listings, modeling, movies, titles, weather
+from marquee.plans import audits, box_office, catalog_stats, exercises, lens, listings, modeling, movies, people, revenue, titles, weather
 from marquee.sources import write_csv
 from marquee.streaming import jobs as streaming
 
@@ -97,6 +97,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "driver_timesheet_totals": exercises.driver_timesheet_totals,
     "weather_table_summary": exercises.weather_table_summary,
     "neighbourhood_prices": listings.neighbourhood_prices,
+    # people, revenue and checks across tables
+    "frequent_collaborators": people.frequent_collaborators,
+    "match_box_office_titles": revenue.match_box_office_titles,
+    "revenue_driver_strength": revenue.revenue_driver_strength,
+    "studio_market_share": revenue.studio_market_share,
+    "dangling_id_audit": audits.dangling_id_audit,
+    "title_values_coerced": titles.title_values_coerced,
     # models
     "word2vec_people_embeddings": modeling.word2vec_people_embeddings,
     "rating_model_forest": modeling.rating_model_forest,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.fields import field_at, nonempty_field_at, plain_fields
+from marquee.functions.fields import QUOTE_AWARE_FIELD, field_at, nonempty_field_at, plain_fields
 from marquee.functions.numbers import digits_to_long
 from marquee.operators.aggregates import record_shape_counts
 from marquee.sources.files import read_table
@@ -21,8 +21,6 @@ GROUP_FIELD = 4
 NEIGHBOURHOOD_FIELD = 5
 ROOM_TYPE_FIELD = 8
 PRICE_FIELD = 9
-# A field and the comma before it; a quote left open runs to the end of the line.
-QUOTE_AWARE_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 
 def listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ BLOCKS = (
     "imputed_catalog",
     "box_office_fields",
     "box_office_clean",
+    "chart_records",
     "site_ingest",
     "site_catalog",
     "movies_wide",
@@ -53,7 +54,8 @@ def reference_sql(name: str) -> str:
                 needed.add(block)
                 pending.append(_text(block))
     ctes = [f"{b} AS (\n{_text(b).strip()}\n)" for b in BLOCKS if b in needed]
-    return ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + body
+    # In parentheses, as a job's own SQL may have a WITH clause too.
+    return f"WITH {',\n'.join(ctes)}\nSELECT * FROM (\n{body}\n)" if ctes else body
 
 
 def reference_queries() -> dict[str, str]:

@@ -158,6 +158,24 @@ def typed_titles(basics: DataFrame) -> DataFrame:
     )
 
 
+def coerced_values(basics: DataFrame) -> DataFrame:
+    """One row per title and column: the value as a number where the whole column is numeric, else as text."""
+    report = numeric_coercion_report(basics, TSV_NULL_MARKER).collect()  # one row per column
+    numeric = {r["column_name"] for r in report if r["is_numeric"]}
+    columns = [c for c in basics.columns if c != "tconst"]
+    known = sentinel_to_null(basics, TSV_NULL_MARKER, columns)
+    number, text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    values = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.trim(F.col(c)).try_cast("double") if c in numeric else number).alias("number_value"),
+            (text if c in numeric else F.col(c)).alias("text_value"),
+        )
+        for c in columns
+    ]
+    return known.select("tconst", F.inline(F.array(*values)))
+
+
 def run_title_catalog_job(spark: SparkSession, paths: dict[str, str], output_path: str) -> DataFrame:
     """Read the five TSV exports, audit their keys, build the catalog and write it as CSV.
 
@@ -205,3 +223,7 @@ def title_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     basics = sentinel_to_null(read_table(spark, data_dir, "title_basics").select("titleType"), TSV_NULL_MARKER)
     return value_counts(basics, "titleType", alias="n_titles")
 
+
+def title_values_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the title export, as a number in wholly numeric columns and as text in the others."""
+    return coerced_values(read_table(spark, data_dir, "title_basics"))
