@@ -82,8 +82,8 @@ def parse_delimited(lines, positions: dict, col: str = "line"):
 
 # A field and the comma before it (a comma is put in front of the line): commas
 # between double quotes do not split, wherever the quotes stand in the field.  A
-# quote left open runs to the end of the line.
-QUOTE_AWARE_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+# quote that is never closed is an ordinary character.
+_QUOTED_FIELD = r',((?:[^,"]++|"[^"]*+"|")*+)'
 _WHOLE_QUOTED = r'^"[^"]*(?:""[^"]*)*"\z'
 
 
@@ -94,7 +94,7 @@ def quoted_fields(c) -> Column:
     becomes one quote.  Field count equals ``size`` of the result; an empty
     line yields one empty field.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(QUOTE_AWARE_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_QUOTED_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

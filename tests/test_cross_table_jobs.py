@@ -29,7 +29,7 @@ def test_nearest_year_then_votes_then_id_wins_and_case_does_not_matter(spark):
     records = [("The Sea", 2000), (" tHe   sea", 2001), ("The Sea", 2002), ("The Sea", None), ("The Sea", 1990), ("öl", 1991), (None, 2000)]
     frame = spark.createDataFrame([(t, "S", 1, y) for t, y in records], "title string, studio string, lifetime_gross long, release_year int")
     got = {(r["title"], r["release_year"]): (r["n_candidates"], r["tconst"]) for r in matched_titles(frame, catalog).collect()}
-    assert got == dict(zip(records, [(3, "t1"), (3, "t2"), (3, "t2"), (0, None), (0, None), (1, "t6")], strict=False))
+    assert got == dict(zip(records, [(3, "t1"), (3, "t2"), (3, "t4"), (0, None), (0, None), (1, "t6")], strict=False))
 
 
 def test_shares_sum_to_one_and_a_missing_year_has_no_share_before(spark):
@@ -78,7 +78,7 @@ def test_dangling_ids_of_empty_tables_report_zeros(spark):
     [
         ('7,He said "no, never" twice,WB', ["7", 'He said "no, never" twice', "WB"]),
         ('7,"A ""b, c"" d",WB', ["7", 'A "b, c" d', "WB"]),
-        ('7,"open, to the end', ["7", '"open, to the end', None]),
+        ('7,"open, to the end', ["7", '"open', " to the end"]),
         ("7,,WB", ["7", None, "WB"]),
     ],
 )
