@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import audits, box_office, catalog_stats, exercises, lens, listings, modeling, movies, people, revenue, titles, weather
+from marquee.plans import audits, box_office, catalog_stats, exercises, lens, listings, modeling, movies, people, recommendations, revenue, titles, weather
 from marquee.sources import write_csv
 from marquee.streaming import jobs as streaming
 
@@ -110,6 +110,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rating_model_linear": modeling.rating_model_linear,
     "kmeans_movie_clusters": modeling.kmeans_movie_clusters,
     "kmeans_cluster_quality": modeling.kmeans_cluster_quality,
+    "movie_recommendations": recommendations.movie_recommendations,
+    "recommendation_error": recommendations.recommendation_error,
     # incremental (streaming) jobs
     "streaming_max_temperature": streaming.streaming_max_temperature,
     "streaming_movie_rating_stats": streaming.streaming_movie_rating_stats,

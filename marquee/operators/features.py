@@ -15,12 +15,12 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import join_spreading_nulls
 from marquee.operators.quantiles import fit_medians
-from marquee.session import materialize
+from marquee.operators.ranking import numbered_rows
 
 # --------------------------------------------------------------- imputation
 
@@ -89,13 +89,8 @@ def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Code tables for several categorical columns: (column_name, value, n, code, n_labels).
 
     Within a column, non-null values are numbered 0, 1, ... by descending row
-    count, ties by ascending text (code-point order).  The numbering is a
-    distributed global sort: each sorted partition counts its rows, a running
-    sum over the per-partition counts (one row per partition) gives each
-    partition's offset, and a row's code is its offset plus its position in
-    the partition.  Partition ids and positions are stored with the sorted
-    table before use, because range partitioning samples its bounds and a
-    recomputation could cut the ranges differently.
+    count, ties by ascending text (code-point order), by one distributed sort
+    for all columns.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
     counts = (
@@ -104,21 +99,8 @@ def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    ordered = counts.orderBy(F.col("column_name"), F.col("n").desc(), F.col("value"))
-    tagged = materialize(
-        ordered.select(
-            "*",
-            F.spark_partition_id().alias("_pid"),
-            (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_pos"),
-        ),
-        "frequency-codes",
-    )
-    per_partition = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = per_partition.select(
-        "_pid",
-        (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, ["_off"])
-    numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn("_gidx", F.col("_off") + F.col("_pos"))
+    order = [F.col("column_name"), F.col("n").desc(), F.col("value")]
+    numbered = numbered_rows(counts, order, "_gidx", "frequency-codes")
     starts = numbered.groupBy("column_name").agg(F.min("_gidx").alias("_start"), F.count(F.lit(1)).alias("n_labels"))
     return numbered.join(F.broadcast(starts), "column_name").select(
         "column_name", "value", "n", (F.col("_gidx") - F.col("_start")).alias("code"), "n_labels"

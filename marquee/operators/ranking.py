@@ -14,6 +14,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
+
+
+def numbered_rows(df: DataFrame, order: Sequence[Column], number: str = "number", name: str = "numbered-rows") -> DataFrame:
+    """``df`` with a ``number`` from 0 on, without gaps, in the given order; no task sorts or counts all rows.
+
+    Each range of a distributed sort counts its rows, and the counts of the
+    ranges before it (one row per range) are added to the place within it.
+    The sorted rows are stored first, because range bounds are sampled and a
+    second run could cut them differently.
+    """
+    part = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    sorted_rows = materialize(df.orderBy(*order).select("*", part.alias("_part"), place.alias("_place")), name)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    return sorted_rows.join(F.broadcast(starts), "_part").select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_start") + F.col("_place")).alias(number))
+
 
 def rank_top(
     df: DataFrame,

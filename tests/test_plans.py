@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 STREAMING = {n for n in JOBS if n.startswith("streaming_") or n in ("ratings_incremental_ingest", "latest_user_ratings")}
-FITTED = {"rating_model_forest", "rating_model_linear", "kmeans_movie_clusters", "kmeans_cluster_quality", "word2vec_people_embeddings"}
+FITTED = {"rating_model_forest", "rating_model_linear", "kmeans_movie_clusters", "kmeans_cluster_quality", "word2vec_people_embeddings", "movie_recommendations"}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - STREAMING - FITTED))
