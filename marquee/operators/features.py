@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marquee.operators.joins import join_spreading_nulls
 from marquee.operators.quantiles import fit_medians
 from marquee.operators.ranking import numbered_rows
+from marquee.session import materialize
 
 # --------------------------------------------------------------- imputation
 
@@ -118,18 +119,23 @@ def label_encode(
     """Add ``<c><suffix>`` (double) per column: its frequency code; NULL gets the label count.
 
     Values unseen in ``codes`` (when applying fitted codes to new rows) also get
-    the label count.  Each column joins its own code table; adaptive execution
-    broadcasts small tables and keeps large ones as sort-merge joins.
+    the label count.  The values of all columns are looked up in one join, one
+    row for each value, and then gathered by row.  The rows are stored first,
+    so that their numbers stay the same however often a task runs.
     """
+    df = materialize(df, "labelled-rows")
     codes = codes if codes is not None else frequency_codes(df, cols)
     n_labels = label_counts(codes)
-    out = df
-    for c in cols:
-        lookup = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        out = join_spreading_nulls(out, lookup, c, f"_v_{c}", "left")
-        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_code_{c}"), F.lit(n_labels.get(c, 0))).cast("double"))
-        out = out.drop(f"_v_{c}", f"_code_{c}")
-    return out, codes
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.monotonically_increasing_id().alias("id"))
+    keys = F.array(*[F.concat(F.lit(f"{c}:"), F.col("row")[c].cast("string")) for c in cols])
+    cells = rows.select("id", "row", F.posexplode(keys).alias("place", "key")).withColumn("row", F.when(F.col("place") == 0, F.col("row")))
+    lookup = codes.select(F.concat("column_name", F.lit(":"), "value").alias("_key"), "code")
+    found = join_spreading_nulls(cells, lookup, "key", "_key", "left", spread_by="id")
+    gathered = found.groupBy("id").agg(
+        F.first("row", ignorenulls=True).alias("row"), *[F.max(F.when(F.col("place") == i, F.col("code"))).alias(f"code{i}") for i in range(len(cols))]
+    )
+    labels = [F.coalesce(F.col(f"code{i}"), F.lit(n_labels.get(c, 0))).cast("double").alias(f"{c}{suffix}") for i, c in enumerate(cols)]
+    return gathered.select("row.*", *labels), codes
 
 
 def one_hot_slots(df: DataFrame, col: str, fill: str = "unknown") -> DataFrame:
@@ -198,38 +204,44 @@ def tokenize(df: DataFrame, cols: Sequence[str], pattern: str = r"\s+", suffix:
 
 
 TOKEN_BUCKETS = 1 << 18  # embeddings hold a vector for each bucket, whatever the number of different tokens
-TRAINING_PARTITIONS = 8
+LEAST_TRAINING_TASKS = 8
+ROWS_PER_TRAINING_TASK = 100_000
 
 
-def bucketed_tokens(tokens: Column) -> Column:
+def bucketed_tokens(tokens: Column, buckets: int = TOKEN_BUCKETS) -> Column:
     """Each token's hash bucket as text, so that a vocabulary has a fixed largest size and no token is left out."""
-    return F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(TOKEN_BUCKETS)).cast("string"))
+    return F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(buckets)).cast("string"))
+
 
+def training_tasks(df: DataFrame, col: str, rows_per_task: int = ROWS_PER_TRAINING_TASK) -> int:
+    """How many tasks should train on a column of token arrays: more for more rows, none if there is no token."""
+    rows = df.where(F.size(col) > 0).count()
+    return max(LEAST_TRAINING_TASKS, -(-rows // rows_per_task)) if rows else 0
 
-def word2vec_stage(col: str, out: str, size: int = 50, seed: int = 1) -> Word2Vec:
+
+def word2vec_stage(col: str, out: str, tasks: int, size: int = 50, seed: int = 1) -> Word2Vec:
     """A Word2Vec estimator over bucketed tokens; each row gets the mean of its token vectors."""
-    return Word2Vec(vectorSize=size, seed=seed, minCount=1, inputCol=col, outputCol=out, numPartitions=TRAINING_PARTITIONS)
+    return Word2Vec(vectorSize=size, seed=seed, minCount=1, inputCol=col, outputCol=out, numPartitions=tasks)
 
 
-def word2vec_embed(df: DataFrame, cols: Sequence[str], size: int = 50, seed: int = 1, suffix: str = "_vec") -> DataFrame:
+def word2vec_embed(
+    df: DataFrame, cols: Sequence[str], size: int = 50, seed: int = 1, suffix: str = "_vec", buckets: int = TOKEN_BUCKETS, rows_per_task: int = ROWS_PER_TRAINING_TASK
+) -> DataFrame:
     """Add ``<c><suffix>``, an array of ``size`` values, for each column of token arrays.
 
-    One model is trained per column on all its tokens.  Empty lists get zeros,
-    also when the whole column has no token to learn from.
+    One model is trained per column on all its tokens, with a task for every
+    ``rows_per_task`` rows.  Tokens share ``buckets`` vectors: raise that for
+    vocabularies of more than some hundred thousand, as the driver's memory
+    allows.  Empty lists get zeros, also when the whole column has no token to learn from.
     """
     out = df
     for c in cols:
         vector = f"{c}{suffix}"
-        if has_tokens(df, c):
-            bucketed = df.withColumn("_buckets", bucketed_tokens(F.col(c)))
-            model = word2vec_stage("_buckets", "_vector", size, seed).fit(bucketed)
-            learned = model.transform(out.withColumn("_buckets", bucketed_tokens(F.col(c))))
+        if tasks := training_tasks(df, c, rows_per_task):
+            bucketed = df.withColumn("_buckets", bucketed_tokens(F.col(c), buckets))
+            model = word2vec_stage("_buckets", "_vector", tasks, size, seed).fit(bucketed)
+            learned = model.transform(out.withColumn("_buckets", bucketed_tokens(F.col(c), buckets)))
             out = learned.withColumn(vector, vector_to_array("_vector")).drop("_buckets", "_vector")
         else:
             out = out.withColumn(vector, F.array_repeat(F.lit(0.0), size))
     return out
-
-
-def has_tokens(df: DataFrame, col: str) -> bool:
-    """Whether any row's token array has an element."""
-    return bool(df.where(F.size(col) > 0).limit(1).count())

@@ -14,7 +14,7 @@ from pyspark.ml.feature import CountVectorizer, Imputer, OneHotEncoder, Standard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.features import bucketed_tokens, has_tokens, word2vec_embed, word2vec_stage
+from marquee.operators.features import bucketed_tokens, training_tasks, word2vec_embed, word2vec_stage
 from marquee.operators.models import (
     cluster_quality,
     fit_pipeline,
@@ -64,8 +64,8 @@ def feature_stages(train: DataFrame) -> list:
     ]
     vectors = ["numeric", "category_vec", "genre_vec"]
     for c in TOKEN_COLUMNS:
-        if has_tokens(train, c):
-            stages.append(word2vec_stage(c, f"{c}_vec", EMBEDDING_SIZE, SPLIT_SEED))
+        if tasks := training_tasks(train, c):
+            stages.append(word2vec_stage(c, f"{c}_vec", tasks, EMBEDDING_SIZE, SPLIT_SEED))
             vectors.append(f"{c}_vec")
     stages.append(VectorAssembler(inputCols=vectors, outputCol="features"))
     return stages

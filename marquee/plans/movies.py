@@ -177,9 +177,16 @@ def merge_final_from_sources(box: DataFrame, site: DataFrame, catalog: DataFrame
     return joined.select(*FINAL_COLUMNS)
 
 
-def analysis_rows(wide: DataFrame) -> DataFrame:
-    """The wide merge reduced to the 21 analysis columns, exact duplicates removed."""
-    return wide.select(*ANALYSIS_COLUMNS).distinct()
+def analysis_rows(box: DataFrame, site: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The wide merge reduced to the 21 analysis columns, each different row once.
+
+    Duplicates are removed on both sides of the title join.  Its rows then
+    differ by themselves, and what the join multiplies is never compared.
+    """
+    by_id = site.withColumnRenamed("title", "title_lowercase").join(catalog.drop("genres"), F.col("imdbId") == F.col("tconst"))
+    films = by_id.select(*[c for c in ANALYSIS_COLUMNS if c not in FINAL_BOX_OFFICE]).distinct()
+    records = box.select(*FINAL_BOX_OFFICE).distinct()
+    return records.join(films, F.col("title") == F.col("primaryTitle")).select(*ANALYSIS_COLUMNS)
 
 
 def source_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -199,7 +206,7 @@ def final_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis_rows(wide_table(spark, data_dir))
+    return analysis_rows(*source_tables(spark, data_dir))
 
 
 def write_final_table(box: DataFrame, site: DataFrame, catalog: DataFrame, path: str) -> None:
@@ -207,9 +214,9 @@ def write_final_table(box: DataFrame, site: DataFrame, catalog: DataFrame, path:
     write_csv(merge_final_from_sources(box, site, catalog), path, mode="overwrite")
 
 
-def write_analysis_table(wide: DataFrame, path: str) -> None:
+def write_analysis_table(analysis: DataFrame, path: str) -> None:
     """Write the analysis table as one CSV file with header."""
-    write_csv_single(analysis_rows(wide), path)
+    write_csv_single(analysis, path)
 
 
 # --------------------------------------------------------------- features
@@ -233,9 +240,6 @@ def encode_features(analysis: DataFrame) -> DataFrame:
             "releaseMonth": F.col("releaseMonth").cast("string"),
         }
     )
-    # Fitting the codes and applying them both read the rows: store them once
-    # instead of recomputing the three-source merge for each use.
-    src = materialize(src, "analysis-rows")
     encoded, _ = label_encode(src, [c for c, _ in ENCODED], "_code")
     exprs = {name: F.col(f"{c}_code") for c, name in ENCODED}
     exprs.update({name: _measure(name) for name in MEASURED})

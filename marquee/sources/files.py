@@ -43,9 +43,13 @@ def read_lines(spark: SparkSession, path: str, skip_header: bool = False) -> Dat
     )
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column a string; doubled quotes inside quotes are honoured."""
-    return _csv_reader(spark).option("inferSchema", False).csv(path)
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Header CSV with every column a string; doubled quotes and line breaks inside quotes are honoured.
+
+    A file that may hold such line breaks is read by one task.  Set
+    ``multi_line`` to False for large files without them, which are then split.
+    """
+    return _csv_reader(spark, multi_line).option("inferSchema", False).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, null_value: str | None = TSV_NULL_MARKER) -> DataFrame:
@@ -67,22 +71,25 @@ def read_tsv(spark: SparkSession, path: str, null_value: str | None = TSV_NULL_M
     return reader.csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Header CSV file or folder of parts, with a declared schema or, failing that, inferred types."""
-    reader = _csv_reader(spark)
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True) -> DataFrame:
+    """Header CSV file or folder of parts, with a declared schema or, failing that, inferred types.
+
+    ``multi_line`` is as in ``read_csv_strings``.
+    """
+    reader = _csv_reader(spark, multi_line)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Header CSV file or folder of parts with types inferred (costs an extra pass over the input)."""
-    return read_csv_typed(spark, path, None)
+    return read_csv_typed(spark, path, None, multi_line)
 
 
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     """Quotes are doubled inside quotes; a quoted empty text stays empty and a bare one is NULL."""
-    return spark.read.options(header=True, escape='"', nullValue="\u0000", emptyValue="")
+    return spark.read.options(header=True, escape='"', nullValue="\u0000", emptyValue="", multiLine=multi_line)
 
 
 def _csv_writer(df: DataFrame, mode: str) -> DataFrameWriter:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.plans.lens import RATINGS_SCHEMA, TAGS_SCHEMA
 from marquee.plans.weather import valid_readings
 from marquee.streaming.runner import (
+    FILES_PER_BATCH,
     current_table,
     job_paths,
     query_name,
@@ -29,7 +30,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def stream_max_temperature(
-    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH, fmt: str = "parquet"
 ) -> DataFrame:
     """Yearly maximum of valid weather readings, updated per micro-batch of new line files.
 
@@ -48,7 +49,7 @@ def stream_max_temperature(
 
 
 def stream_movie_rating_stats(
-    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per movie: ratings given and their mean, kept current as rating files arrive."""
     use_disk_backed_state(spark)
@@ -60,7 +61,7 @@ def stream_movie_rating_stats(
 
 
 def stream_daily_rating_counts(
-    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per movie and UTC day of the rating time: rows, ratings and mean rating.
 
@@ -80,7 +81,7 @@ def stream_daily_rating_counts(
 
 
 def stream_latest_ratings(
-    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Upsert rating events into each user's current rating per movie.
 
@@ -102,7 +103,7 @@ def stream_latest_ratings(
 
 
 def stream_tag_dedup(
-    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append only the first occurrence of each tag event (all four fields equal) to the output.
 
@@ -127,7 +128,7 @@ def stream_tag_dedup(
 
 
 def ingest_rating_files(
-    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, base: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest new rating files: distinct rows with a rating to the clean table, the rest to quarantine.
 

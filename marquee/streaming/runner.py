@@ -33,6 +33,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _DEFAULT_PROVIDER_SUFFIX = "HDFSBackedStateStoreProvider"
 BATCH_COLUMN = "batch_id"
+FILES_PER_BATCH = 1000  # new files taken at a time, so that a long backlog is worked off in steps
 
 
 def use_disk_backed_state(spark: SparkSession) -> None:
@@ -48,16 +49,14 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 
 def table_stream(
-    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = FILES_PER_BATCH, fmt: str = "parquet"
 ) -> DataFrame:
     """A file stream with a declared schema over ``path``.
 
     ``path`` may be a folder that receives new files, or one file, which is
     then streamed from its folder with a name filter.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", max_files_per_trigger)
     folder, name = _split_file_path(spark, path, fmt, schema)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)

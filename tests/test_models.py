@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 
+from marquee.operators.features import training_tasks
 from marquee.plans import catalog_stats, modeling
 
 
@@ -34,3 +35,9 @@ def test_rating_model_beats_the_mean(spark, catalog, scratch, estimator):
         regressor = LinearRegressionModel.load(f"{scratch}/model/regressor")
         scored = regressor.transform(reloaded.transform(modeling.model_rows(catalog).limit(5)))
         assert scored.where("prediction IS NOT NULL").count() == 5
+
+
+def test_training_tasks_follow_the_rows_with_tokens(spark):
+    rows = spark.range(100).selectExpr("if(id < 90, array('a'), array()) as tokens")
+    assert [training_tasks(rows, "tokens", per) for per in (1, 5, 1000)] == [90, 18, 8]
+    assert training_tasks(rows.limit(0), "tokens") == 0

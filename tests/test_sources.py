@@ -5,8 +5,10 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from marquee.plans import lens, titles, weather
-from marquee.sources import read_csv_strings, read_lines, read_tsv, write_csv_single
+from marquee.sources import read_csv_inferred, read_csv_strings, read_csv_typed, read_lines, read_tsv, write_csv, write_csv_single
 from tests.compare import assert_same_rows
 
 
@@ -130,3 +132,16 @@ def test_csv_keeps_every_text_apart(spark, scratch):
     back = {r["k"]: r for r in read_csv_strings(spark, f"{scratch}/texts").collect()}
     assert [back[str(k)]["t"] for k in range(len(texts))] == texts
     assert back["0"]["a"] == '[" Heat ","y"]'
+
+
+@pytest.mark.parametrize("write", [write_csv, write_csv_single])
+def test_line_breaks_survive_a_csv_round_trip(spark, scratch, write):
+    rows = [(1, "two\nlines", 1.5), (2, 'a "quoted,\n\nword"', None), (3, "", 2.0), (4, None, 3.0), (5, " plain ", 4.0)]
+    write(spark.createDataFrame(rows, "id int, text string, x double"), f"{scratch}/lines")
+    assert sorted(tuple(r) for r in read_csv_inferred(spark, f"{scratch}/lines").collect()) == rows
+    assert sorted(r["text"] or "" for r in read_csv_strings(spark, f"{scratch}/lines").collect()) == sorted(t or "" for _, t, _ in rows)
+
+
+def test_large_files_without_line_breaks_can_be_split(spark, scratch):
+    write_csv_single(spark.range(1000), f"{scratch}/long")
+    assert read_csv_typed(spark, f"{scratch}/long", "id long", multi_line=False).count() == 1000
