@@ -19,7 +19,7 @@ from marquee.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, as ``labels`` marks some of them."""
     lexicon = toxicity.fit_lexicon(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, lexicon).where("toxicity < 0.5").drop("toxicity")
+    return toxicity.score_toxicity(docs, lexicon, score_col="__toxicity").where("__toxicity < 0.5").drop("__toxicity")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     roots, then nodes, that differ are the next smaller ranges compared.
     Returns ``file``, ``offset``, ``record_id``, ``status`` (``changed``,
     ``missing`` from the second replica, or ``added`` to it) and both
-    digests.  Equal replicas, also empty ones, give no rows.  A null record is
+    digests.  Records that stand at one offset are compared as a group, so a
+    repeated record that one replica has less often is ``missing`` or
+    ``added``.  Equal replicas, also empty ones, give no rows.  A null record is
     hashed as an empty one; rows without file or offset are not part of an archive and
     are left out.  Other columns are not read.
     """
@@ -51,13 +53,21 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
         below = [_under(tree.where(F.col("level") == level), suspects, F.floor(F.col("node") / FANOUT)) for tree in trees]
         suspects = _differing(*below)
     a, b = (_under(leaf, suspects, F.floor(F.col("offset") / RANGE)).select("file", "offset", "record_id", "digest") for leaf in leaves)
-    a = a.withColumnsRenamed({"record_id": "id_a", "digest": "digest_first"})
-    b = b.withColumnsRenamed({"record_id": "id_b", "digest": "digest_second"})
+    only_a, only_b = _without(a, b), _without(b, a)
+    theirs = only_b.withColumnsRenamed({"record_id": "id_b", "digest": "digest_second"})
+    joined = only_a.withColumnsRenamed({"record_id": "id_a", "digest": "digest_first"}).join(theirs, ["file", "offset", "place"], "full")
     status = F.when(F.col("digest_second").isNull(), "missing").when(F.col("digest_first").isNull(), "added").otherwise("changed")
-    joined = a.join(b, ["file", "offset"], "full").where(~F.col("digest_first").eqNullSafe(F.col("digest_second")))
     return joined.select("file", "offset", F.coalesce("id_a", "id_b").alias("record_id"), status.alias("status"), "digest_first", "digest_second")
 
 
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Records that ``others`` lacks, or has fewer times, numbered at each offset as ``place``."""
+    same = ["file", "offset", "digest"]
+    copy = F.row_number().over(Window.partitionBy(*same).orderBy("record_id"))
+    left = rows.withColumn("copy", copy).join(others.withColumn("copy", copy).select(*same, "copy"), [*same, "copy"], "left_anti")
+    return left.withColumn("place", F.row_number().over(Window.partitionBy("file", "offset").orderBy("digest", "copy"))).drop("copy")
+
+
 def _digests(replica: DataFrame) -> DataFrame:
     digest = F.sha2(F.coalesce("record", F.lit(b"")), 256)
     return replica.where("file is not null and offset is not null").select("file", F.col("offset").cast("long").alias("offset"), "record_id", digest.alias("digest"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,6 @@ from marquee.llm.sampling import stratified_sample
 GRAMS = (1, 2, 3)  # n-gram lengths whose presence is compared
 BITS = 16  # n-grams are hashed to this many bits
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -111,7 +109,7 @@ def identify_languages(docs: DataFrame, model: KernelClassifier | None, text_col
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=texts.index)
-            known = [k for k, text in texts.items() if model and text and _LETTER.search(text)]
+            known = [k for k, text in texts.items() if model and text and any(map(str.isalpha, text))]
             for at in range(0, len(known), 64):  # bounds the dense matrices
                 part = known[at : at + 64]
                 labels, scores = model.predict([texts[k] for k in part])

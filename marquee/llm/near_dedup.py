@@ -41,7 +41,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
 
     Texts that are null or have no words have an empty set and stay alone.
     Rows without an id link with nothing, have no group and are kept.  Repeats
-    of a row are in its group.  Other columns of ``docs`` are not read.
+    of a row are in its group.  Ids should be unique: of different texts with
+    one id, an arbitrary one is compared.  Other columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = materialize(rows.select("doc_id", _signer(shingle)("text").alias("signed")).select("doc_id", "signed.*"), "signatures")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def stratified_sample(rows: DataFrame, label: str, draw: Column, each: int) -> DataFrame:
-    """About ``each`` rows per value of ``label``, never more than twice that in total.
+    """About ``each`` rows per value of ``label``, and never more than twice that of any.
 
     ``draw`` is a 64-bit hash that decides which rows are taken, so a rerun takes the same.
     The labels must be few: their counts come to the driver.
@@ -16,5 +16,8 @@ def stratified_sample(rows: DataFrame, label: str, draw: Column, each: int) -> D
     if not counts:
         return rows.limit(0)
     shares = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, each / n))])
-    drawn = F.pmod(draw, F.lit(1_000_003)) / F.lit(1_000_003.0)
-    return rows.where(drawn < shares[F.col(label)]).limit(2 * each * len(counts))
+    # All bits that a double can hold, so that shares of a billionth are still met.
+    drawn = F.shiftrightunsigned(draw, 11).cast("double") / float(1 << 53)
+    # Copies are drawn together; the bound for each label keeps them from crowding out another.
+    place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
+    return rows.where(drawn < shares[F.col(label)]).withColumn("__place", place).where(F.col("__place") <= 2 * each).drop("__place")

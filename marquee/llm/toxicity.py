@@ -88,15 +88,15 @@ class Lexicon:
 
 
 def fit_lexicon(
-    docs: DataFrame, labels: DataFrame, each: int = 8000, terms: int = 2000, exceptions: tuple[str, ...] = EXCEPTIONS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, each: int = 8000, terms: int | None = None, exceptions: tuple[str, ...] = EXCEPTIONS, id_col: str = "doc_id", text_col: str = "text"
 ) -> Lexicon:
     """Learn terms, weights and the scale of scores from labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); at most about ``each``
     documents per class are used.  A term's weight is the log ratio of its
     document shares in the two classes.  It is kept if toxic documents have
-    it more often than chance allows for the number of terms tried, and at
-    most ``terms`` are.  Without documents of both classes the lexicon is empty
+    it more often than chance allows for the number of terms tried; with
+    ``terms``, only so many of the most telling are.  Without documents of both classes the lexicon is empty
     and every score is below a half.
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -115,7 +115,8 @@ def fit_lexicon(
     surprise = both * (p * F.log(p / share) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - share))).otherwise(0.0))
     weight = F.log((F.col("toxic") + 0.5) / (bad + 1)) - F.log((F.col("clean") + 0.5) / (good + 1))
     rated = seen.select("term", "toxic", weight.alias("weight"), surprise.alias("surprise")).where(f"weight > 1.5 and surprise > {np.log(tried)}")
-    found = rated.orderBy(F.desc("surprise"), "term").limit(terms).collect()
+    ranked = rated.orderBy(F.desc("surprise"), "term")
+    found = (ranked.limit(terms) if terms else ranked).collect()
     words = {r["term"]: r["toxic"] for r in found if not r["term"].endswith("*")}
     # A beginning that is mostly one listed word's says nothing about other words.
     begins = {r["term"]: r["toxic"] for r in found if r["term"].endswith("*")}
@@ -128,12 +129,12 @@ def fit_lexicon(
     return lexicon
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
-    """Add ``toxicity``, 0 to 1, to ``docs``, from the whole text alone; null and empty texts score as texts without a match."""
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """Add ``score_col``, 0 to 1, to ``docs``, from the whole text alone; null and empty texts score as texts without a match."""
     density = _density_udf(lexicon)(F.col(text_col).cast("string"))
     # The same as Lexicon.probability, on the JVM.
     power = -(F.lit(float(lexicon.slope)) * F.log(F.lit(_FLOOR) + density) + F.lit(float(lexicon.shift)))
-    return docs.withColumn("toxicity", 1 / (1 + F.exp(F.greatest(F.lit(-30.0), F.least(F.lit(30.0), power)))))
+    return docs.withColumn(score_col, 1 / (1 + F.exp(F.greatest(F.lit(-30.0), F.least(F.lit(30.0), power)))))
 
 
 _FLOOR = 0.01

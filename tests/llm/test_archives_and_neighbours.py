@@ -23,6 +23,19 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert fixity.audit_replicas(archive, archive.limit(0)).count() == 301
 
 
+def test_repeated_records_are_compared_by_number(spark):
+    def replica(*records):
+        return spark.createDataFrame([("f", at, k, bytearray(text, "utf-8")) for k, (at, text) in enumerate(records)], "file string, offset long, record_id long, record binary")
+
+    def found(a, b):
+        return sorted((r["status"], r["offset"]) for r in fixity.audit_replicas(a, b).collect())
+
+    once, twice = replica((0, "a"), (9, "b")), replica((0, "a"), (0, "a"), (9, "b"))
+    assert found(once, twice) == [("added", 0)] and found(twice, once) == [("missing", 0)]
+    assert found(replica((0, "a"), (0, "b")), replica((0, "b"), (0, "a"))) == []
+    assert found(replica((0, "a"), (0, "b"), (5, "x")), replica((0, "b"), (0, "c"))) == [("changed", 0), ("missing", 5)]
+
+
 def _exact(ids, rows, query, k):
     scores = (rows * rows[ids.index(query)]).sum(axis=1)
     return [i for i, _ in sorted(((i, -s) for i, s in zip(ids, scores, strict=True) if i != query), key=lambda x: (x[1], x[0]))[:k]]

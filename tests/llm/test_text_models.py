@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marquee.llm import chat, language, toxicity, url_filter
+from marquee.llm.sampling import stratified_sample
 
 
 def test_examples_read_back_as_the_conversation(spark):
@@ -126,3 +127,17 @@ def test_url_rules_and_learned_verdicts(spark):
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
         assert row["verdict"] == verdict or verdict is None and row["verdict"] in ("allow", "block")
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    texts = spark.createDataFrame([("5² ½ ①",), ("12 - _",), ("a²",)], "text string")
+    model = language.fit_languages(spark.createDataFrame([("some words", "en")], "text string, lang string"))
+    assert [r["lang_pred"] for r in language.identify_languages(texts, model).collect()] == ["und", "und", "en"]
+
+
+def test_a_very_small_share_is_drawn_from_every_label(spark):
+    # One row in 20,000 and one in 200, and copies of a single row that are drawn together or not at all.
+    rows = spark.range(2_000_000).selectExpr("id", "case when id % 100 = 0 then 'rare' when id % 3 = 0 then 'copies' else 'common' end as label")
+    draw = F.when(F.col("label") == "copies", F.lit(0).cast("long")).otherwise(F.xxhash64("id"))
+    got = {r["label"]: r["count"] for r in stratified_sample(rows, "label", draw, 100).groupBy("label").count().collect()}
+    assert 60 < got["rare"] < 150 and 60 < got["common"] < 150 and got["copies"] == 200
