@@ -1,4 +1,4 @@
-"""Nearest neighbours by inner product: exact, or approximate with forests of sorted hash strings."""
+"""Nearest neighbours by inner product, from forests of sorted hash strings."""
 
 from __future__ import annotations
 
@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 TREES = 24
 BITS = 32  # length of a hash string
-LEAST = 1024  # candidates to look for at least, however small the block
+SHARE = 0.7  # of a block's different vectors become candidates; enough for vectors without any clusters
 ROWS, QUERIES = 8192, 32768  # rows in one block, queries that visit it at once
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 1.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = SHARE, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``, its own id left out.
 
-    Rows are dealt over blocks by id, and every query is scored against every
-    row of each block, in double precision.  With ``share`` below 1 the result is approximate:
-    each block is indexed by a forest, in whose trees rows are sorted by a long string of hash bits.
+    Rows are dealt over blocks by id, and each block is indexed by a forest,
+    in whose trees rows are sorted by a long string of hash bits.
     A query descends in all trees to its longest matching prefixes, then ascends in all of them
-    at once, bit by bit, until ``share`` of the block's different vectors, and no fewer than 1024,
-    are candidates.  Only those and their copies are scored.
+    at once, bit by bit, until ``share`` of the block's different vectors, and more than ``k``,
+    are candidates.  Only those and their copies are scored, in double precision.
+    A ``share`` of 1 scores every row, so that the result is exact.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal
     scores rank by id.  Vectors that are null, empty or zero, or that hold a null,
@@ -53,7 +53,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
 def search_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> pd.DataFrame:
     """Search one block of rows; the best ``k`` candidates of each query."""
     distinct, copy_of = np.unique(rows, axis=0, return_inverse=True)
-    need = min(len(distinct), max(LEAST, int(np.ceil(share * len(distinct)))))
+    need = min(len(distinct), max(k + 1, int(np.ceil(share * len(distinct)))))
     if need == len(distinct):
         hits = ((at, np.ones(need, bool)) for at in range(len(queries)))
     else:

@@ -43,7 +43,6 @@ def _exact(ids, rows, query, k):
 
 def test_neighbours_by_inner_product(spark, monkeypatch):
     monkeypatch.setattr(nearest, "ROWS", 900)
-    monkeypatch.setattr(nearest, "LEAST", 100)
     draw = np.random.default_rng(2)
     rows = draw.standard_normal((3000, 24)) * draw.uniform(0.5, 2, (3000, 1))
     rows[7] = rows[8]
@@ -67,7 +66,7 @@ def test_neighbours_are_complete_whatever_the_copies(spark):
     queries = table.where("vec_id % 30 = 1")
     ids = list(range(2400))
     wanted = {q: _exact(ids, rows, q, 20) for q in range(1, 2400, 30)}
-    found = nearest.nearest_neighbours(table, queries).toPandas().sort_values(["query_id", "rank"])
+    found = nearest.nearest_neighbours(table, queries, share=1.0).toPandas().sort_values(["query_id", "rank"])
     assert {q: part["vec_id"].tolist() for q, part in found.groupby("query_id")} == wanted
-    part = nearest.nearest_neighbours(table, queries, share=0.7).toPandas()
+    part = nearest.nearest_neighbours(table, queries).toPandas()
     assert np.mean([len(set(wanted[q]) & set(near["vec_id"])) / 20 for q, near in part.groupby("query_id")]) >= 0.9
