@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.hot_keys import join_facts
 from marquee.session import materialize
 
 
@@ -17,15 +18,14 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Each partition first replaces its own edges by stars.  Then every node is
     hung under the smallest of its neighbours, over and over, until all
     components are stars.  A round is stored, so lineage stays short and a
-    lost executor costs one round at most.  The joins are plain equi-joins,
-    so adaptive execution can split a hub with very many neighbours.  Edges
-    with a null end and loops are ignored; an empty table gives an empty one.
+    lost executor costs one round at most.  The links of a hub with very many
+    neighbours stay spread over the tasks.  Edges with a null end and loops are ignored; an empty table gives an empty one.
     """
     pairs = edges.select(F.col(a).cast("long").alias("high"), F.col(b).cast("long").alias("low")).where("high <> low")
     links = materialize(pairs.mapInPandas(_local_stars, "high long, low long").distinct(), "component-links")
     seen = _fingerprint(links)
     while seen[0]:
-        links = materialize(_small_star(_large_star(links)), "component-links")
+        links = materialize(_small_star(_large_star(links, seen[0])), "component-links")
         now = _fingerprint(links)
         if now == seen:
             break
@@ -59,14 +59,14 @@ def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(rows, columns=["high", "low"], dtype="int64")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, count: int) -> DataFrame:
     """Hang each node's larger neighbours under the smallest node of its neighbourhood."""
     both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
         links.select(F.col("low").alias("node"), F.col("high").alias("other"))
     )
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = both.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("size"))
     return (
-        both.join(least, "node")
+        join_facts(both, least, ["node"], 2 * count)
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
         .distinct()
@@ -74,7 +74,10 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Hang each node and its smaller neighbours under the smallest of them."""
+    """Hang each node and its smaller neighbours under the smallest of them.
+
+    After the large star few nodes have more than one smaller neighbour, so a plain join does.
+    """
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = links.join(least, "high").where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()

@@ -5,9 +5,12 @@
 2. The signature is arranged in several orders.  Each order sorts all
    representatives, and neighbours in it that share a long prefix are
    candidates.  Crowded regions ask for a longer prefix.
-3. Candidates are gathered into families.  Within a family all full sets are
-   compared, in blocks, and only pairs at or above the threshold link.
-4. Links connect documents into the final groups.
+3. Candidates are gathered into families, whose full sets are compared; only
+   pairs at or above the threshold link.  A family larger than a block is
+   dealt into blocks twice, each time differently, which joins up most of it.
+4. Links connect documents into groups.  Where a large family is still in
+   several groups, all members outside its largest one are compared with the
+   whole family, so that no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
+from marquee.llm.hot_keys import join_facts
 from marquee.llm.shingles import MinHasher, mix, shingle_set
 from marquee.session import materialize
 
@@ -27,7 +31,7 @@ SIGNATURE = 128  # min-hashes per text
 ORDERS = 64  # sorted signature orders
 LENGTH = 8  # min-hashes in an order's sort key, one byte each
 DEPTH = 7  # shared leading min-hashes that make neighbours candidates
-CROWD = 1024  # from this many rows with the same prefix on, a region asks for the whole key
+CROWD = 1024  # from this many rows of the whole table with the same prefix on, a region asks for the whole key
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1_000_000  # what one block of a family holds, about
 
 
@@ -47,13 +51,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = materialize(rows.select("doc_id", _signer(shingle)("text").alias("signed")).select("doc_id", "signed.*"), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
-    classes = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
-    unique = signed.select("doc_id", "n_shingles", "keys").join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    classes = materialize(signed.groupBy(*same_set).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("size")), "equal-sets")
+    alone = classes.where("n_shingles > 0").select(F.col("class_id").alias("doc_id"))
+    unique = signed.select("doc_id", "n_shingles", "keys").join(alone, "doc_id", "left_semi")
     families = connected_components(_candidates(unique))
-    links = _confirmed(rows, signed.select("doc_id", "n_shingles"), families, shingle, percent)
-    groups = connected_components(links).withColumnsRenamed({"node": "class_id", "component": "group_id"})
-    grouped = classes.join(groups, "class_id", "left").select(*same_set, F.coalesce("group_id", "class_id").alias("group_id"))
-    result = signed.select("doc_id", *same_set).join(grouped, same_set, "left")
+    groups = _groups(rows, signed.select("doc_id", "n_shingles"), families, shingle, percent).withColumnsRenamed({"node": "class_id", "component": "group_id"})
+    group = F.when(F.col("n_shingles") > 0, F.coalesce("group_id", "class_id")).alias("group_id")
+    grouped = materialize(classes.join(groups, "class_id", "left").select(*same_set, "size", group), "grouped-sets")
+    result = join_facts(signed.select("doc_id", *same_set), grouped, same_set, signed.count())
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
@@ -74,71 +79,131 @@ def _signer(shingle: int) -> Callable:
     return sign
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs of neighbours, ``a`` and ``b``, that share a long prefix in some signature order."""
+def _candidates(signed: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Pairs of neighbours, ``a`` and ``b``, that share a long prefix in some signature order.
+
+    The depth adapts to the region: where ``crowd`` rows or more of the whole
+    table share a prefix, neighbours must have the whole key in common.
+    """
     keyed = signed.select("doc_id", F.posexplode("keys").alias("tree", "key"))
     order = ["tree", "key", "doc_id"]
-    scanned = materialize(
-        keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, "a long, b long, tree int, key long"), "neighbours"
-    )
+    found = "kind string, a long, b long, tree int, key long, size long"
+    scanned = materialize(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours(crowd), found), "neighbours")
     # The first and last row of each partition, two per partition, join the partitions up.
-    ends = scanned.where("tree is not null")
-    before = Window.orderBy("tree", "key", "a")
-    seams = ends.select("a", F.lag("a").over(before).alias("b"), "tree", F.lag("tree").over(before).alias("tree_b"), "key", F.lag("key").over(before).alias("key_b"))
-    joined = seams.where(f"tree = tree_b and shiftrightunsigned(key ^ key_b, {8 * (LENGTH - DEPTH)}) = 0")
-    return scanned.where("tree is null").select("a", "b").unionByName(joined.select("a", "b"))
+    before = Window.orderBy("tree", "key", "a", "kind")
+    ends = scanned.where("kind in ('first', 'last')").select(
+        "kind", "a", "tree", "key", *(F.lag(c).over(before).alias(f"{c}_b") for c in ("kind", "a", "tree", "key"))
+    )
+    prefix = lambda key: F.shiftrightunsigned(key, 8 * (LENGTH - DEPTH))
+    seams = ends.where((F.col("kind") == "first") & (F.col("kind_b") == "last") & (F.col("tree") == F.col("tree_b")) & (prefix("key") == prefix("key_b"))).select(
+        F.when(F.col("key") == F.col("key_b"), "near").otherwise("perhaps").alias("kind"), "a", F.col("a_b").alias("b"), "tree", prefix("key").alias("key")
+    )
+    pairs = scanned.where("kind in ('near', 'perhaps')").select("kind", "a", "b", "tree", "key").unionByName(seams)
+    crowded = scanned.where("kind = 'region'").groupBy("tree", "key").agg(F.sum("size").alias("size")).where(F.col("size") >= crowd)
+    sparse = pairs.where("kind = 'perhaps'").join(crowded, ["tree", "key"], "left_anti")
+    return pairs.where("kind = 'near'").select("a", "b").unionByName(sparse.select("a", "b"))
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    last = first = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        first = batch.iloc[:1] if first is None else first
-        rows = batch if last is None else pd.concat([last, batch])
-        last = batch.iloc[-1:]
-        ids, trees = rows["doc_id"].to_numpy(), rows["tree"].to_numpy()
-        keys = rows["key"].to_numpy().view(np.uint64)
-        prefix = keys >> np.uint64(8 * (LENGTH - DEPTH))
-        shared = (prefix[1:] == prefix[:-1]) & (trees[1:] == trees[:-1])
-        region = np.concatenate([[0], np.cumsum(~shared)])
-        crowded = np.bincount(region)[region[1:]] >= CROWD
-        near = shared & (~crowded | (keys[1:] == keys[:-1])) & (ids[1:] != ids[:-1])
-        yield pd.DataFrame({"a": ids[1:][near], "b": ids[:-1][near], "tree": None, "key": None})
-    if first is not None:
-        ends = pd.concat([first, last])
-        yield pd.DataFrame({"a": ends["doc_id"], "b": None, "tree": ends["tree"], "key": ends["key"]})
-
-
-def _confirmed(rows: DataFrame, sizes: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``a``-``b`` between members of a family whose full sets are similar enough.
-
-    A family larger than a block is dealt over several; each pair of blocks is
-    compared in its own task, so no task grows with the family.
+def _neighbours(crowd: int) -> Callable:
+    """Scan sorted rows for neighbours that are ``near``, or ``perhaps`` so if their region is not crowded.
+
+    A region within a batch is judged at once.  Those at its ends may go on
+    elsewhere, so their sizes are given as ``region``, to be summed up.
     """
-    members = materialize(families.join(sizes.dropDuplicates(["doc_id"]), families["node"] == sizes["doc_id"]).select("doc_id", "component", "n_shingles"), "family-members")
-    weights = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    placed = members.join(weights, "component").select(
-        "doc_id", "component", "blocks", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)").alias("block")
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = first = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            first = batch.iloc[:1] if first is None else first
+            own = 0 if last is None else 1  # where the batch's own rows begin
+            rows = pd.concat([last, batch]) if own else batch
+            last = batch.iloc[-1:]
+            ids, trees = rows["doc_id"].to_numpy(), rows["tree"].to_numpy()
+            keys = rows["key"].to_numpy().view(np.uint64)
+            prefix = keys >> np.uint64(8 * (LENGTH - DEPTH))
+            shared = (prefix[1:] == prefix[:-1]) & (trees[1:] == trees[:-1])
+            region = np.concatenate([[0], np.cumsum(~shared)])
+            sizes = np.bincount(region[own:])
+            unsure = sizes >= crowd
+            unsure[[region[own], region[-1]]] = True
+            pair = shared & (ids[1:] != ids[:-1])
+            near = pair & (~unsure[region[1:]] | (keys[1:] == keys[:-1]))
+            yield pd.DataFrame({"kind": "near", "a": ids[1:][near], "b": ids[:-1][near], "tree": None, "key": None, "size": None})
+            perhaps = np.flatnonzero(pair & ~near) + 1
+            yield pd.DataFrame(
+                {"kind": "perhaps", "a": ids[perhaps], "b": ids[perhaps - 1], "tree": trees[perhaps], "key": prefix[perhaps].view(np.int64), "size": None}
+            )
+            regions = np.flatnonzero(unsure)
+            at = np.searchsorted(region, regions)
+            yield pd.DataFrame({"kind": "region", "a": None, "b": None, "tree": trees[at], "key": prefix[at].view(np.int64), "size": sizes[regions]})
+        if first is not None:
+            ends = pd.concat([first, last])
+            yield pd.DataFrame({"kind": ["first", "last"], "a": ends["doc_id"].to_numpy(), "b": None, "tree": ends["tree"].to_numpy(), "key": ends["key"].to_numpy(), "size": None})
+
+    return scan
+
+
+def _groups(rows: DataFrame, sizes: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Members of families, ``node``, with the smallest id that links of similar full sets lead to, ``component``."""
+    families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    members = materialize(families.join(sizes.dropDuplicates(["doc_id"]), "doc_id"), "family-members")
+    count = members.count()
+    weights = members.groupBy("family").agg(F.count("*").alias("size"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    # Small families share tasks: about a block's worth of documents each.
+    bundle = F.expr(f"pmod(xxhash64(family), {count // BLOCK_DOCS + 2})")
+    dealt = [F.xxhash64("family", F.lit(deal), F.pmod(F.xxhash64("doc_id", F.lit(deal)), "blocks")) for deal in (1, 2)]
+    placed = materialize(join_facts(members, weights, ["family"], count), "placed-members")
+    tasks = F.when(F.col("blocks") == 1, F.array(bundle)).otherwise(F.array(*dealt))
+    groups = connected_components(_links(rows, placed.select("doc_id", "family", tasks.alias("tasks")), shingle, percent))
+    apart = materialize(_apart(placed.where("blocks > 1"), groups), "members-apart")
+    if apart.isEmpty():
+        return groups
+    between = _links(rows, apart, shingle, percent)
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(between))
+
+
+def _blocks(docs: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(docs / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _apart(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tasks that compare members outside their family's largest group with the whole family.
+
+    Those members form the rows of a grid and all members its columns, a block
+    each; every cell is a task.  Families in one group need none.
+    """
+    found = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    grouped = large.join(found, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    parts = grouped.groupBy("family", "group").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    main = F.max(F.struct("docs", "group", "shingles"))
+    families = parts.groupBy("family").agg(
+        F.sum("docs").alias("size"),
+        main["group"].alias("main"),
+        _blocks(F.sum("docs") - main["docs"], F.sum("shingles") - main["shingles"]).alias("grid_rows"),
     )
+    split = join_facts(grouped, families.where("grid_rows > 0"), ["family"], large.count())
+    row, column = F.pmod(F.xxhash64("doc_id", F.lit(3)), "grid_rows"), F.pmod(F.xxhash64("doc_id", F.lit(4)), "blocks")
+    cells = lambda count, cell: F.transform(F.sequence(F.lit(0), F.col(count) - 1), cell)
+    in_column = cells("grid_rows", lambda r: F.xxhash64("family", r.cast("long"), column))
+    in_row = F.when(F.col("group") != F.col("main"), cells("blocks", lambda c: F.xxhash64("family", row, c.cast("long"))))
+    return split.select("doc_id", "family", F.array_union(in_column, F.coalesce(in_row, F.array().cast("array<bigint>"))).alias("tasks"))
+
+
+def _links(rows: DataFrame, placed: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a``-``b`` between members of a family that share one of their ``tasks`` and have similar full sets."""
     # A shuffled join at every size, so that large scans get Spark's runtime filter and only members' texts move.
-    texts = rows.join(placed.hint("merge"), "doc_id")
-    # Small families share tasks: about a block's worth of documents each.
-    bundles = members.agg(F.ceil(F.count("*") / BLOCK_DOCS) + 1).head()[0]
-    other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))"))
-    task = F.when(F.col("blocks") == 1, F.expr(f"pmod(xxhash64(component), {bundles})")).otherwise(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")))
-    dealt = texts.withColumn("other", other).select(task.alias("task"), "component", "doc_id", "text")
+    texts = rows.join(placed.hint("merge"), "doc_id").select(F.explode("tasks").alias("task"), "family", "doc_id", "text")
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, family in batch.drop_duplicates(["component", "doc_id"]).groupby("component"):
+        for _, family in batch.drop_duplicates(["family", "doc_id"]).groupby("family"):
             ids = family["doc_id"].to_numpy()
             found.append(linked(ids, [shingle_set(text, shingle) for text in family["text"]], percent))
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
-    return dealt.groupBy("task").applyInPandas(compare, "a long, b long")
+    return texts.groupBy("task").applyInPandas(compare, "a long, b long")
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> pd.DataFrame:

@@ -7,10 +7,13 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.llm import near_dedup
 from marquee.llm.components import connected_components, stars
 from marquee.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
-from marquee.llm.near_dedup import near_duplicates
+from marquee.llm.hot_keys import join_facts
+from marquee.llm.near_dedup import _candidates, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, hash string, component string"
 
@@ -91,3 +94,51 @@ def test_components_of_paths_hubs_and_loops(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     wanted = stars(e for e in edges if None not in e and e[0] != e[1])
     assert {r["node"]: r["component"] for r in found} == wanted and len(found) == len(wanted)
+
+
+def _adjacent(keys, crowd):
+    """Neighbours of each sorted order that share seven of eight key bytes, or all eight in crowded regions."""
+    pairs = set()
+    for tree in range(2):
+        rows = sorted((k[tree], doc_id) for doc_id, k in keys.items())
+        sizes = Counter(k >> 8 for k, _ in rows)
+        for (j, b), (k, a) in zip(rows, rows[1:]):
+            if j >> 8 == k >> 8 and (j == k or sizes[k >> 8] < crowd):
+                pairs.add((a, b))
+    return pairs
+
+
+@pytest.mark.parametrize("batch", [3, 50, 10_000])
+def test_candidates_do_not_depend_on_the_batch_size(spark, batch):
+    draw = random.Random(3)
+    prefixes = [-5, 0, 1, 2, 3, *range(100, 160)]
+    keys = {n: [(draw.choice(prefixes[: draw.choice([2, 5, 65])]) << 8) + draw.randrange(6) for _ in range(2)] for n in range(400)}
+    rows = spark.createDataFrame([(n, k) for n, k in keys.items()], "doc_id long, keys array<long>")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        found = {(r["a"], r["b"]) for r in _candidates(rows, crowd=40).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found == _adjacent(keys, 40)
+
+
+def test_texts_of_a_large_family_in_one_group_are_sent_twice_at_most(spark, monkeypatch):
+    """Made-up copies of one text with a word changed: compared texts grow with the family, not with its square."""
+    monkeypatch.setattr("marquee.llm.near_dedup.BLOCK_DOCS", 20)
+    sent = []
+    links = near_dedup._links
+    monkeypatch.setattr("marquee.llm.near_dedup._links", lambda rows, placed, *rest: sent.append(placed.selectExpr("sum(size(tasks))").head()[0]) or links(rows, placed, *rest))
+    base = [f"w{k}" for k in range(200)]
+    texts = [" ".join([*base[:k], "other", *base[k + 1 :]]) for k in range(200)]
+    found = near_duplicates(_docs(spark, enumerate(texts))).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sent == [400]
+
+
+def test_hot_and_rare_keys_get_their_facts(spark):
+    keys = [1] * 3000 + list(range(2, 2000)) + [None]
+    rows = spark.createDataFrame([(k, n) for n, k in enumerate(keys)], "key long, n long")
+    facts = rows.groupBy("key").agg(F.count("*").alias("size"), F.max("n").alias("most"))
+    last = {k: n for n, k in enumerate(keys)}
+    assert sorted((r["n"], r["most"]) for r in join_facts(rows, facts, ["key"], len(keys)).collect()) == [(n, last[k]) for n, k in enumerate(keys) if k]
