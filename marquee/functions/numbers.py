@@ -43,6 +43,12 @@ def lenient_integer(c, target: str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), F.when(t.rlike("[eE]"), t.try_cast("double").try_cast(target)).otherwise(plain))
 
 
+def lenient_double(c) -> Column:
+    """Text holding a decimal number, with spaces around it or not, to double; anything else is NULL."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+
+
 def digits_to_long(c) -> Column:
     """Text made only of ASCII digits to bigint; anything else (or overflow) is NULL."""
     col = _col(c)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import audits, box_office, catalog_stats, exercises, lens, listings, modeling, movies, people, recommendations, revenue, titles, weather
+from marquee.plans import audits, box_office, catalog_stats, exercises, films, forecast, lens, listings, modeling, movies, people, recommendations, revenue, similar, titles, weather
 from marquee.sources import write_csv
 from marquee.streaming import jobs as streaming
 
@@ -99,9 +99,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "neighbourhood_prices": listings.neighbourhood_prices,
     # people, revenue and checks across tables
     "frequent_collaborators": people.frequent_collaborators,
+    "collaboration_distance": people.collaboration_distance,
     "match_box_office_titles": revenue.match_box_office_titles,
     "revenue_driver_strength": revenue.revenue_driver_strength,
     "studio_market_share": revenue.studio_market_share,
+    "title_pages": films.title_pages,
+    "release_competition": films.release_competition,
+    "talent_track_record": films.talent_track_record,
     "dangling_id_audit": audits.dangling_id_audit,
     "title_values_coerced": titles.title_values_coerced,
     # models
@@ -112,6 +116,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "kmeans_cluster_quality": modeling.kmeans_cluster_quality,
     "movie_recommendations": recommendations.movie_recommendations,
     "recommendation_error": recommendations.recommendation_error,
+    "similar_movies": similar.similar_movies,
+    "gross_forecast": forecast.gross_forecast,
+    "gross_forecast_error": forecast.gross_forecast_error,
     # incremental (streaming) jobs
     "streaming_max_temperature": streaming.streaming_max_temperature,
     "streaming_movie_rating_stats": streaming.streaming_movie_rating_stats,

@@ -43,3 +43,18 @@ def rows_of_top_groups(df: DataFrame, key: str, measure: str, k: int = 20) -> Da
     """
     top = top_by_avg(df, key, measure, k).select(F.col(key).alias("_top_key"))
     return df.join(F.broadcast(top), df[key].eqNullSafe(top["_top_key"]), "left_semi")
+
+
+def pairs_within_groups(rows: DataFrame, group: str, item: str, block: int) -> DataFrame:
+    """All pairs ``a`` < ``b`` of distinct items that share a group: one row per group and pair.
+
+    A group's items are dealt over blocks of about ``block``, and each pair of
+    blocks meets in its own join key, so that a group with very many items
+    spreads over many tasks.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
+    placed = rows.join(sizes.where("_blocks > 0"), group).withColumn("_block", F.pmod(F.xxhash64(item), "_blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = placed.select(group, F.col(item).alias("a"), F.col("_block").alias("_a"), other.alias("_b"))
+    right = placed.select(group, F.col(item).alias("b"), F.col("_block").alias("_b"), other.alias("_a"))
+    return left.join(right, [group, "_a", "_b"]).where("a < b").select(group, "a", "b")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import DECIMAL_TEXT
+from marquee.functions.numbers import lenient_double
+from marquee.operators.joins import pairs_within_groups
 from marquee.plans import titles
+from marquee.session import materialize, scratch_path
 from marquee.sources.files import TSV_NULL_MARKER
 
 # People of one title that are paired in one task; larger titles are dealt over several.
@@ -22,24 +24,16 @@ def pairs_within_titles(credits: DataFrame, block: int = PAIR_BLOCK) -> DataFram
     """Pairs ``person_a`` < ``person_b`` of people who share at least two titles, one row for each title they share.
 
     People on a single title can have no such partner and are left out first.
-    A title's people are dealt over blocks of about ``block``, and each pair
-    of blocks meets in its own join key, so that a title with thousands of
-    people spreads over many tasks.
+    A title with thousands of people spreads over many tasks.
     """
     busy = credits.groupBy("nconst").count().where("count > 1").select("nconst")
     people = credits.join(busy, "nconst", "left_semi")
-    sizes = people.groupBy("tconst").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = people.join(sizes.where("blocks > 0"), "tconst").withColumn("block", F.expr("cast(pmod(xxhash64(nconst), blocks) as int)"))
-    other = F.explode(F.expr("sequence(0, blocks - 1)"))
-    left = placed.select("tconst", F.col("nconst").alias("person_a"), F.col("block").alias("block_a"), other.alias("block_b"))
-    right = placed.select("tconst", F.col("nconst").alias("person_b"), F.col("block").alias("block_b"), other.alias("block_a"))
-    return left.join(right, ["tconst", "block_a", "block_b"]).where("person_a < person_b").select("tconst", "person_a", "person_b")
+    return pairs_within_groups(people, "tconst", "nconst", block).withColumnsRenamed({"a": "person_a", "b": "person_b"})
 
 
 def collaborators(catalog: DataFrame, principals: DataFrame, ratings: DataFrame, names: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Pairs of people with two or more common titles: names, number of titles and their mean rating."""
-    rating = F.trim("averageRating")
-    rated = ratings.select("tconst", F.when(rating.rlike(DECIMAL_TEXT), rating.try_cast("double")).alias("rating"))
+    rated = ratings.select("tconst", lenient_double("averageRating").alias("rating"))
     credits = credited_people(principals).join(catalog.select("tconst"), "tconst", "left_semi")
     shared = pairs_within_titles(credits, block).join(rated, "tconst", "left")
     pairs = shared.groupBy("person_a", "person_b").agg(F.count("*").alias("n_titles"), F.avg("rating").alias("avg_rating")).where("n_titles > 1")
@@ -49,6 +43,33 @@ def collaborators(catalog: DataFrame, principals: DataFrame, ratings: DataFrame,
     return pairs.select("person_a", "person_b", "name_a", "name_b", "n_titles", "avg_rating")
 
 
+def distances(credits: DataFrame, names: DataFrame) -> DataFrame:
+    """How many shared titles lead from the person with the most titles to each other person.
+
+    ``credits`` has the distinct ``tconst`` and ``nconst``.  The search goes
+    outwards one link at a time.  It steps from people to their titles and on to
+    those titles' people, so that the people of a title are never paired.
+    Each step is stored in a folder of its own, which the next ones read.
+    """
+    spark = credits.sparkSession
+    credits = materialize(credits, "title-people")
+    people = credits.groupBy("nconst").agg(F.count("*").alias("n_titles"))
+    path = scratch_path(spark, "distances")
+    reached = people.orderBy(F.col("n_titles").desc(), "nconst").limit(1).select("nconst")
+    step = 0
+    while True:
+        reached.write.parquet(f"{path}/distance={step}")
+        last = spark.read.schema("nconst string").parquet(f"{path}/distance={step}")
+        known = spark.read.schema("nconst string, distance int").parquet(path)
+        if last.isEmpty():
+            break
+        shared = credits.join(last, "nconst", "left_semi").select("tconst").distinct()
+        reached = credits.join(shared, "tconst", "left_semi").select("nconst").distinct().join(known, "nconst", "left_anti")
+        step += 1
+    named = names.select("nconst", F.when(F.col("primaryName") != TSV_NULL_MARKER, F.col("primaryName")).alias("primaryName"))
+    return people.join(known, "nconst", "left").join(named, "nconst", "left").select("nconst", "primaryName", "n_titles", "distance")
+
+
 # ------------------------------------------------------------- named jobs
 
 
@@ -57,3 +78,10 @@ def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = titles.raw_exports(spark, data_dir)
     catalog = titles.catalog_from_raw(exports, ("tconst",))
     return collaborators(catalog, exports["title_principals"], exports["title_ratings"], exports["name_basics"])
+
+
+def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees of separation between each person credited on a rated movie and the one with the most of them."""
+    exports = titles.raw_exports(spark, data_dir)
+    catalog = titles.catalog_from_raw(exports, ("tconst",))
+    return distances(credited_people(exports["title_principals"]).join(catalog, "tconst", "left_semi"), exports["name_basics"])

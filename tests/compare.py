@@ -14,6 +14,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, datetime.datetime):
         return v.date()
     return v
