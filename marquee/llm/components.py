@@ -23,13 +23,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     pairs = edges.select(F.col(a).cast("long").alias("high"), F.col(b).cast("long").alias("low")).where("high <> low")
     links = materialize(pairs.mapInPandas(_local_stars, "high long, low long").distinct(), "component-links")
-    seen = _fingerprint(links)
-    while seen[0]:
-        links = materialize(_small_star(_large_star(links, seen[0])), "component-links")
-        now = _fingerprint(links)
-        if now == seen:
-            break
-        seen = now
+    count, tangled = _shape(links)
+    while tangled:
+        links = materialize(_small_star(_large_star(links, count)), "component-links")
+        count, tangled = _shape(links)
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
@@ -83,6 +80,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
 
 
-def _fingerprint(links: DataFrame) -> tuple[int, int]:
-    row = links.agg(F.count("*"), F.expr("coalesce(bit_xor(xxhash64(high, low)), 0)")).head()
+def _shape(links: DataFrame) -> tuple[int, int]:
+    """How many links there are, and how many nodes hang under another without being the end of a star."""
+    ends = F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up")), F.struct(F.col("low").alias("node"), F.lit(0).alias("up")))
+    nodes = links.select(F.inline(ends)).groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("links"))
+    row = nodes.agg(F.coalesce(F.sum("up"), F.lit(0)), F.count_if((F.col("up") > 0) & (F.col("links") > 1))).head()
     return row[0], row[1]
