@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.session import materialize
 
-SALTS = 64  # parts that the pieces of one length are numbered in, each in a task of its own
+PART = 10_000  # pieces of one length that are numbered in one part, about
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -35,7 +35,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     cut = rows.select("doc_id", F.explode(_cutter(tokenizer, capacity, end_id)("text")).alias("p")).select("doc_id", "p.*")
     pieces = materialize(cut, "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
-    return _placed(pieces, Runs(fill_sequences(counts, capacity)))
+    return _placed(pieces, counts, Runs(fill_sequences(counts, capacity)))
 
 
 def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
@@ -108,9 +108,13 @@ class Runs:
         return pd.DataFrame({"sequence_id": self._sequence[run] + number - self._first[run], "offset": self._offset[run]})
 
 
-def _placed(pieces: DataFrame, runs: Runs) -> DataFrame:
-    """Number the pieces of each length from 0 on and look their places up."""
-    salted = pieces.withColumn("salt", F.expr(f"pmod(xxhash64(doc_id, piece, ids_crc32), {SALTS})"))
+def _placed(pieces: DataFrame, counts: dict[int, int], runs: Runs) -> DataFrame:
+    """Number the pieces of each length from 0 on and look their places up.
+
+    A length with many pieces is numbered in as many parts as its ``counts`` ask for.
+    """
+    parts = F.broadcast(pieces.sparkSession.createDataFrame([(n, c // PART + 1) for n, c in counts.items()], "length long, parts long"))  # a row per length
+    salted = pieces.join(parts, "length").withColumn("salt", F.expr("pmod(xxhash64(doc_id, piece, ids_crc32), parts)")).drop("parts")
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = salted.groupBy("length", "salt").count().select("length", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
     inside = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "ids_crc32")
@@ -175,8 +179,8 @@ class WordEncoder:
     def _word(self, word: str) -> bytes:
         if not word.isprintable() or "<|" in word or "\u03a3" in word:  # control signs, special tokens, final sigma
             return _bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        if not word.isascii():
-            word = unicodedata.normalize("NFC", word)
+        if not unicodedata.is_normalized("NFC", word):  # Python may know newer marks than the tokenizer does
+            return _bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
         word = word.lower()
         return self._known[word] if word.isalpha() else b"".join(map(self._known.__getitem__, self._pieces(word)))
 
