@@ -67,7 +67,7 @@ def test_mixed_rows_keep_their_columns_and_reruns_agree(spark):
 
 def test_word_encoder_gives_the_library_s_ids(tokenizer):
     encode = WordEncoder(tokenizer)
-    texts = ["it's I'LL 5x² x３ Ça e\u0301 ΑΣ <|endoftext|>a b\x1cc\x85d İi ﬁ ß 中文字 عربي 👍🏽 a_b", " x\u3000y\ufeffz\n\n", "can't’s 'S", "", "-- ... !?", "a" * 3000]
+    texts = ["it's I'LL 5x² x３ Ça e\u0301 ΑΣ <|endoftext|>a b\x1cc\x85d İi ﬁ ß 中文字 عربي 👍🏽 a_b", " x\u3000y\ufeffz\n\n", "can't’s 'S", "", "-- ... !?", "a" * 3000, "a\u08ce\u033b b\u0323\u0307 \u0307\u0323"]
     for text in texts:
         assert np.frombuffer(encode(text), "<u4").tolist() == encode._tokenizer.encode(text, add_special_tokens=False).ids
 
