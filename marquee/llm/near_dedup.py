@@ -156,11 +156,13 @@ def _groups(rows: DataFrame, sizes: DataFrame, families: DataFrame, shingle: int
     dealt = [F.xxhash64("family", F.lit(deal), F.pmod(F.xxhash64("doc_id", F.lit(deal)), "blocks")) for deal in (1, 2)]
     placed = materialize(join_facts(members, weights, ["family"], count), "placed-members")
     tasks = F.when(F.col("blocks") == 1, F.array(bundle)).otherwise(F.array(*dealt))
-    groups = connected_components(_links(rows, placed.select("doc_id", "family", tasks.alias("tasks")), shingle, percent))
+    # All texts are shuffled once; what comes later reads those of members only.
+    texts = materialize(rows.join(placed.select("doc_id", "family", tasks.alias("tasks")).hint("merge"), "doc_id"), "member-texts")
+    groups = connected_components(_links(texts, shingle, percent))
     apart = materialize(_apart(placed.where("blocks > 1"), groups), "members-apart")
     if apart.isEmpty():
         return groups
-    between = _links(rows, apart, shingle, percent)
+    between = _links(texts.select("doc_id", "text").join(apart.hint("merge"), "doc_id"), shingle, percent)
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(between))
 
 
@@ -191,10 +193,9 @@ def _apart(large: DataFrame, groups: DataFrame) -> DataFrame:
     return split.select("doc_id", "family", F.array_union(in_column, F.coalesce(in_row, F.array().cast("array<bigint>"))).alias("tasks"))
 
 
-def _links(rows: DataFrame, placed: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``a``-``b`` between members of a family that share one of their ``tasks`` and have similar full sets."""
-    # A shuffled join at every size, so that large scans get Spark's runtime filter and only members' texts move.
-    texts = rows.join(placed.hint("merge"), "doc_id").select(F.explode("tasks").alias("task"), "family", "doc_id", "text")
+def _links(members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a``-``b`` between ``members`` of a family that share one of their ``tasks`` and have similar full sets."""
+    texts = members.select(F.explode("tasks").alias("task"), "family", "doc_id", "text")
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
         found = []

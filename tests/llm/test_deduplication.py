@@ -128,7 +128,7 @@ def test_texts_of_a_large_family_in_one_group_are_sent_twice_at_most(spark, monk
     monkeypatch.setattr("marquee.llm.near_dedup.BLOCK_DOCS", 20)
     sent = []
     links = near_dedup._links
-    monkeypatch.setattr("marquee.llm.near_dedup._links", lambda rows, placed, *rest: sent.append(placed.selectExpr("sum(size(tasks))").head()[0]) or links(rows, placed, *rest))
+    monkeypatch.setattr("marquee.llm.near_dedup._links", lambda members, *rest: sent.append(members.selectExpr("sum(size(tasks))").head()[0]) or links(members, *rest))
     base = [f"w{k}" for k in range(200)]
     texts = [" ".join([*base[:k], "other", *base[k + 1 :]]) for k in range(200)]
     found = near_duplicates(_docs(spark, enumerate(texts))).collect()
