@@ -99,6 +99,15 @@ def test_similar_movies_equal_comparing_every_pair(spark, block):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_pairs_of_liked_movies_stay_in_a_task_and_ties_go_to_the_smaller_id(spark, capsys):
+    # Movie 1 has half its users in common with movie 4, which has one user, and with movie 8, which has four.
+    likes = [(1, 1), (2, 1), (1, 4), (1, 8), (2, 8), (3, 8), (4, 8), (None, 9)]
+    got = liked_together(spark.createDataFrame(likes, "userId long, movieId long"), k=1)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 4, 1, 0.5), (4, 1, 1, 1, 0.5), (8, 1, 1, 2, 0.5)]
+    got.explain()
+    assert "Join [userId" not in capsys.readouterr().out
+
+
 def test_separation_follows_long_chains_and_leaves_strangers_out(spark):
     films = [(f"t{i}", (f"p{i:02}", f"p{i + 1:02}")) for i in range(12)] + [("x1", ("p00", "p05")), ("y", ("s1", "s2")), ("x2", ("p00",))]
     credits = spark.createDataFrame([(t, p) for t, people in films for p in people], "tconst string, nconst string")
