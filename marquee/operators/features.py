@@ -85,6 +85,7 @@ def population_zscore(df: DataFrame, cols: Sequence[str], stats: dict | None = N
 
 # ---------------------------------------------------------- label encoding
 
+BROADCAST_LABELS = 1_000_000  # a column's codes take some 100 bytes a label in every executor
 
 def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Code tables for several categorical columns: (column_name, value, n, code, n_labels).
@@ -114,28 +115,28 @@ def label_counts(codes: DataFrame) -> dict[str, int]:
 
 
 def label_encode(
-    df: DataFrame, cols: Sequence[str], suffix: str = "_idx", codes: DataFrame | None = None
+    df: DataFrame, cols: Sequence[str], suffix: str = "_idx", codes: DataFrame | None = None, broadcast_labels: int = BROADCAST_LABELS
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``<c><suffix>`` (double) per column: its frequency code; NULL gets the label count.
 
     Values unseen in ``codes`` (when applying fitted codes to new rows) also get
-    the label count.  The values of all columns are looked up in one join, one
-    row for each value, and then gathered by row.  The rows are stored first,
-    so that their numbers stay the same however often a task runs.
+    the label count.  The codes of a column with up to ``broadcast_labels``
+    labels are brought to the rows, which then stay where they are; only a
+    column with more labels shuffles them.  ``df`` is read twice if no codes are given.
     """
-    df = materialize(df, "labelled-rows")
-    codes = codes if codes is not None else frequency_codes(df, cols)
+    codes = materialize(codes if codes is not None else frequency_codes(df, cols), "label-codes")
     n_labels = label_counts(codes)
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.monotonically_increasing_id().alias("id"))
-    keys = F.array(*[F.concat(F.lit(f"{c}:"), F.col("row")[c].cast("string")) for c in cols])
-    cells = rows.select("id", "row", F.posexplode(keys).alias("place", "key")).withColumn("row", F.when(F.col("place") == 0, F.col("row")))
-    lookup = codes.select(F.concat("column_name", F.lit(":"), "value").alias("_key"), "code")
-    found = join_spreading_nulls(cells, lookup, "key", "_key", "left", spread_by="id")
-    gathered = found.groupBy("id").agg(
-        F.first("row", ignorenulls=True).alias("row"), *[F.max(F.when(F.col("place") == i, F.col("code"))).alias(f"code{i}") for i in range(len(cols))]
-    )
-    labels = [F.coalesce(F.col(f"code{i}"), F.lit(n_labels.get(c, 0))).cast("double").alias(f"{c}{suffix}") for i, c in enumerate(cols)]
-    return gathered.select("row.*", *labels), codes
+    out = df.withColumn("_row", F.monotonically_increasing_id())
+    for i, c in enumerate(cols):
+        labels = codes.where(F.col("column_name") == c).select(F.col("value").alias("_label"), F.col("code").alias(f"_code{i}"))
+        keyed = out.withColumn("_key", F.col(f"`{c}`").cast("string"))
+        if n_labels.get(c, 0) <= broadcast_labels:
+            found = keyed.join(F.broadcast(labels), F.col("_key") == F.col("_label"), "left")
+        else:
+            found = join_spreading_nulls(keyed, labels, "_key", "_label", "left", spread_by="_row")
+        out = found.drop("_key", "_label")
+    encoded = [F.coalesce(F.col(f"_code{i}"), F.lit(n_labels.get(c, 0))).cast("double").alias(f"{c}{suffix}") for i, c in enumerate(cols)]
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], *encoded), codes
 
 
 def one_hot_slots(df: DataFrame, col: str, fill: str = "unknown") -> DataFrame:

@@ -151,6 +151,16 @@ def test_frequency_codes_are_a_distributed_ranking(spark):
         assert got == expected
 
 
+def test_label_codes_come_to_the_rows(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", None), (None, 2)], "c1 string, c2 int")
+    expected = [("a", 1, 0.0, 1.0), ("a", None, 0.0, 2.0), ("b", 2, 1.0, 0.0), (None, 2, 2.0, 0.0)]
+    encoded, codes = features.label_encode(df, ["c1", "c2"])
+    assert_same_rows([tuple(r) for r in encoded.collect()], expected)
+    assert "hashpartitioning" not in encoded._jdf.queryExecution().executedPlan().toString()
+    shuffled, _ = features.label_encode(df, ["c1", "c2"], codes=codes, broadcast_labels=1)
+    assert_same_rows([tuple(r) for r in shuffled.collect()], expected)
+
+
 def test_histogram_edges(spark):
     vals = [0, 2_999_999, 3_000_000, 449_999_999, 450_000_000, 450_000_001, -1, None]
     df = spark.createDataFrame([(v,) for v in vals], "lifetime_gross bigint")
