@@ -52,3 +52,10 @@ def test_analysis_rows_compare_nothing_after_the_title_join(spark, data_root):
     plan = movies.analysis_table(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     above = plan.split("= primaryTitle")[0]
     assert "Join Inner" in above and "Aggregate" not in above
+
+
+def test_feature_table_shuffles_nothing_after_the_title_join(spark, data_root):
+    plan = movies.feature_table(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    above = plan.split("= primaryTitle")[0]
+    assert "Join LeftOuter" in above and "rightHint=(strategy=broadcast)" in above and "Aggregate" not in above
+    assert plan.count("Relation [") == len(movies.ENCODED) + 2
