@@ -23,6 +23,14 @@ def _rank_ok(values, v, rel=0.01) -> bool:
     return any(abs(p - math.ceil(n / 2)) <= rel * n for p in positions)
 
 
+def test_sketches_of_movies_with_few_raters_are_small(spark):
+    rows = [(m, u) for m in range(50) for u in range(m % 4)] + [(99, None), (99, None)]
+    got = lens.distinct_raters(spark.createDataFrame(rows, "movieId long, userId long"))
+    assert {tuple(r) for r in got.collect()} == {(m, m % 4, m % 4) for m in range(50) if m % 4} | {(99, 2, 1)}
+    # Sketches that grow, instead of a full-sized one in each row of a hash table.
+    assert "ObjectHashAggregate" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_distinct_raters_within_bounds(spark, odd):
     got = lens.approx_distinct_raters(spark, odd).toPandas()
     ratings = pd.read_parquet(f"{odd}/lens_ratings.parquet")
