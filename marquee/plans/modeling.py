@@ -18,6 +18,7 @@ from marquee.operators.features import bucketed_tokens, training_tasks, word2vec
 from marquee.operators.models import (
     cluster_quality,
     fit_pipeline,
+    joined_bundles,
     kmeans_cluster,
     linear_regression,
     random_forest_regression,
@@ -112,10 +113,12 @@ def people_embeddings(cat: DataFrame) -> DataFrame:
     return embedded.select("tconst", F.inline(F.array(*named)))
 
 
-def movie_clusters(scaled: DataFrame) -> DataFrame:
-    """Cluster id (0..9) for each analysis movie from its nine scaled measures."""
-    data = materialize(scaled)
-    clustered, _ = kmeans_cluster(data, list(movies.MEASURED), KMEANS_K, KMEANS_SEED)
+def movie_clusters(records: DataFrame, films: DataFrame) -> DataFrame:
+    """Cluster id (0..9) for each analysis movie from its nine scaled measures, given by the table's two sides."""
+    *of_films, gross = movies.MEASURED
+    scaled = movies.join_sides(records, films).select("title", "title_lc", *movies.MEASURED)
+    bundles = joined_bundles(films.withColumnRenamed("primaryTitle", "title"), records, "title", of_films, gross)
+    clustered, _ = kmeans_cluster(scaled, list(movies.MEASURED), KMEANS_K, KMEANS_SEED, bundles=bundles)
     return clustered
 
 
@@ -139,7 +142,7 @@ def word2vec_people_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis-table movies grouped into at most 10 clusters of similar scaled measures."""
-    return movie_clusters(movies.minmax_scaled_features(spark, data_dir))
+    return movie_clusters(*movies.scaled_sides(spark, data_dir))
 
 
 def kmeans_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:

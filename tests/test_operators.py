@@ -266,6 +266,21 @@ def test_kmeans_fixed_point_and_silhouette(spark):
     assert quality[None]["n_rows"] == len(X)
 
 
+def test_kmeans_fits_on_the_joined_tables_not_on_their_product(spark):
+    rnd = np.random.default_rng(3)
+    left = spark.createDataFrame([("a" if i < 300 else f"t{i}", float(x)) for i, x in enumerate(rnd.random(330))] + [(None, 0.5)], "t string, x double")
+    right = spark.createDataFrame([("a" if i < 2000 else f"t{i % 400}", float(y)) for i, y in enumerate(rnd.random(2400))] + [(None, 0.5)], "t string, y double")
+    bundles = models.joined_bundles(left, right, "t", ["x"], "y")
+    rows = left.join(right, "t")
+    assert bundles.selectExpr("sum(size(points) * size(values))").first()[0] == rows.count() > 600_000
+    assert bundles.count() < 50
+    got = models.kmeans_cluster(rows, ["x", "y"], k=5, seed=1, bundles=bundles)[0].toPandas()
+    X, lab = got[["x", "y"]].values, got["cluster"].values
+    means = np.stack([X[lab == c].mean(axis=0) for c in range(lab.max() + 1)])
+    distances = ((X[:, None, :] - means[None]) ** 2).sum(2)
+    assert len(means) == 5 and (distances[np.arange(len(X)), lab] <= distances.min(1) + 1e-9).all()
+
+
 def test_missing_counts_and_coercion(spark):
     df = spark.createDataFrame([("1", r"\N"), ("", "2.5"), (None, " 3 "), ("x", "1e2")], "a string, b string")
     missing = {r[0]: r[1] for r in profiling.missing_counts(df).collect()}
