@@ -222,41 +222,66 @@ def cluster_quality(df: DataFrame, cols: Sequence[str], cluster: str = "cluster"
     Mean distances to a cluster follow from its size n, coordinate sums S and
     sum of squared norms Q: the total distance from x is n|x|² - 2x·S + Q.
     Those statistics are at most k rows, so every row's a and b are computed
-    in one pass without pairing rows.
+    in one pass without pairing rows.  Both passes run in batches and leave a
+    few sums for each task.
     """
-    cols = list(cols)
-    stats = df.groupBy(cluster).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(c).alias(f"s_{c}") for c in cols],
-        F.sum(sum((F.col(c) * F.col(c) for c in cols), F.lit(0.0))).alias("q"),
-    ).collect()  # at most k rows
-    spark = df.sparkSession
-    schema = f"cluster int, n_rows bigint, silhouette double"
+    points = df.select(F.col(cluster).cast("int").alias("cluster"), *[F.col(c).cast("double").alias(c) for c in cols])
+    width = len(cols)
+    sums = points.mapInArrow(_cluster_sums(width), "cluster int, n bigint, sums array<double>, squares double")
+    total = [F.sum(F.col("sums")[i]) for i in range(width)]
+    stats = sums.groupBy("cluster").agg(F.sum("n").alias("n"), F.array(*total).alias("sums"), F.sum("squares").alias("squares")).orderBy("cluster").collect()  # at most k rows
     if len(stats) < 2:
-        total = df.count()
-        rows = [(int(r[cluster]), int(r["n"]), None) for r in stats] + [(None, total, None)]
-        return spark.createDataFrame(rows, schema)
-    norm2 = sum((F.col(c) * F.col(c) for c in cols), F.lit(0.0))
-    total_dist = {}
-    for r in stats:
-        cid = int(r[cluster])
-        dot = sum((F.col(c) * F.lit(float(r[f"s_{c}"])) for c in cols), F.lit(0.0))
-        total_dist[cid] = (F.lit(float(r["n"])) * norm2 - 2 * dot + F.lit(float(r["q"])), int(r["n"]))
-    own = F.col(cluster)
-    a = None
-    own_n = None
-    b = None
-    for cid, (tot, n) in total_dist.items():
-        a_c = tot / F.lit(float(max(n - 1, 1)))
-        a = F.when(own == cid, a_c) if a is None else a.when(own == cid, a_c)
-        own_n = F.when(own == cid, F.lit(n)) if own_n is None else own_n.when(own == cid, F.lit(n))
-        mean_c = F.when(own != cid, tot / F.lit(float(n)))
-        b = mean_c if b is None else F.least(b, mean_c)
-    scored = df.select(own.cast("int").alias("cluster"), a.alias("a"), b.alias("b"), own_n.alias("own_n"))
-    s = F.when((F.col("own_n") <= 1) | (F.greatest("a", "b") == 0), F.lit(0.0)).otherwise(
-        (F.col("b") - F.col("a")) / F.greatest("a", "b")
-    )
-    scored = scored.withColumn("s", s)
-    per_cluster = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("s").alias("silhouette"))
-    overall = scored.agg(F.lit(None).cast("int").alias("cluster"), F.count(F.lit(1)).alias("n_rows"), F.avg("s").alias("silhouette"))
-    return per_cluster.unionByName(overall)
+        rows = [(r["cluster"], r["n"], None) for r in stats] + [(None, sum(r["n"] for r in stats), None)]
+        return df.sparkSession.createDataFrame(rows, "cluster int, n_rows bigint, silhouette double")
+    ids, n, squares = (np.array([r[c] for r in stats]) for c in ("cluster", "n", "squares"))
+    scores = points.mapInArrow(_silhouette_sums(ids, n, np.array([r["sums"] for r in stats]), squares), "cluster int, n bigint, score double")
+    # Each cluster's sums also count for the overall row, whose cluster is NULL.
+    both = scores.select(F.explode(F.array("cluster", F.lit(None))).alias("cluster"), "n", "score")
+    return both.groupBy("cluster").agg(F.sum("n").alias("n_rows"), (F.sum("score") / F.sum("n")).alias("silhouette"))
+
+
+def _labelled_points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The clusters of a batch's rows, and their points."""
+    labels, *coordinates = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+    return labels, np.column_stack(coordinates)
+
+
+def _cluster_sums(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's row count, coordinate sums and sum of squared norms for each cluster."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            labels, points = _labelled_points(batch)
+            rows = np.column_stack([np.ones(len(points)), points, (points**2).sum(1)])
+            ids = np.unique(labels)
+            for c, total in zip(ids.tolist(), (labels == ids[:, None]).astype(float) @ rows, strict=True):
+                found[c] = found.get(c, 0.0) + total
+        columns = {"cluster": list(found), "n": [int(v[0]) for v in found.values()], "sums": [v[1:-1].tolist() for v in found.values()], "squares": [v[-1] for v in found.values()]}
+        yield pa.RecordBatch.from_pydict(columns, pa.schema({"cluster": pa.int32(), "n": pa.int64(), "sums": pa.list_(pa.float64()), "squares": pa.float64()}))
+
+    return add_up
+
+
+def _silhouette_sums(ids: np.ndarray, n: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's row count and sum of silhouette scores for each cluster."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, scores = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+        for batch in batches:
+            labels, points = _labelled_points(batch)
+            own, rows = np.searchsorted(ids, labels), np.arange(len(labels))
+            totals = (points**2).sum(1)[:, None] * n - 2 * points @ sums.T + squares
+            a = totals[rows, own] / np.maximum(n[own] - 1, 1)
+            means = totals / n
+            means[rows, own] = np.inf
+            b = means.min(1)
+            larger = np.maximum(a, b)
+            alone = (n[own] <= 1) | (larger == 0)
+            score = np.where(alone, 0.0, (b - a) / np.where(alone, 1.0, larger))
+            counts += np.bincount(own, minlength=len(ids))
+            scores += np.bincount(own, score, len(ids))
+        seen = counts > 0
+        yield pa.RecordBatch.from_pydict({"cluster": pa.array(ids[seen], pa.int32()), "n": counts[seen], "score": scores[seen]})
+
+    return add_up

@@ -281,6 +281,16 @@ def test_kmeans_fits_on_the_joined_tables_not_on_their_product(spark):
     assert len(means) == 5 and (distances[np.arange(len(X)), lab] <= distances.min(1) + 1e-9).all()
 
 
+def test_cluster_quality_scores_rows_in_one_pass(spark):
+    df = spark.createDataFrame([(0.0, 0), (0.2, 0), (1.0, 1), (5.0, 3)], "x double, cluster int")
+    quality = models.cluster_quality(df, ["x"])
+    assert quality._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
+    got = {r["cluster"]: (r["n_rows"], r["silhouette"]) for r in quality.collect()}
+    a, b = 1 - 0.04 / 1.0, 1 - 0.04 / 0.64
+    assert {c: n for c, (n, _) in got.items()} == {0: 2, 1: 1, 3: 1, None: 4}
+    assert np.allclose([got[c][1] for c in (0, 1, 3, None)], [(a + b) / 2, 0, 0, (a + b) / 4])
+
+
 def test_missing_counts_and_coercion(spark):
     df = spark.createDataFrame([("1", r"\N"), ("", "2.5"), (None, " 3 "), ("x", "1e2")], "a string, b string")
     missing = {r[0]: r[1] for r in profiling.missing_counts(df).collect()}
