@@ -87,19 +87,20 @@ def population_zscore(df: DataFrame, cols: Sequence[str], stats: dict | None = N
 
 BROADCAST_LABELS = 1_000_000  # a column's codes take some 100 bytes a label in every executor
 
-def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def frequency_codes(df: DataFrame, cols: Sequence[str], n_rows: str | None = None) -> DataFrame:
     """Code tables for several categorical columns: (column_name, value, n, code, n_labels).
 
     Within a column, non-null values are numbered 0, 1, ... by descending row
     count, ties by ascending text (code-point order), by one distributed sort
-    for all columns.
+    for all columns.  The column ``n_rows``, if named, says how many rows each
+    row counts for.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
     counts = (
-        df.select(F.inline(pairs))
+        df.select(F.inline(pairs), (F.col(n_rows) if n_rows else F.lit(1)).cast("bigint").alias("_rows"))
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_rows").alias("n"))
     )
     order = [F.col("column_name"), F.col("n").desc(), F.col("value")]
     numbered = numbered_rows(counts, order, "_gidx", "frequency-codes")
@@ -115,16 +116,22 @@ def label_counts(codes: DataFrame) -> dict[str, int]:
 
 
 def label_encode(
-    df: DataFrame, cols: Sequence[str], suffix: str = "_idx", codes: DataFrame | None = None, broadcast_labels: int = BROADCAST_LABELS
+    df: DataFrame,
+    cols: Sequence[str],
+    suffix: str = "_idx",
+    codes: DataFrame | None = None,
+    broadcast_labels: int = BROADCAST_LABELS,
+    n_rows: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``<c><suffix>`` (double) per column: its frequency code; NULL gets the label count.
 
     Values unseen in ``codes`` (when applying fitted codes to new rows) also get
     the label count.  The codes of a column with up to ``broadcast_labels``
     labels are brought to the rows, which then stay where they are; only a
-    column with more labels shuffles them.  ``df`` is read twice if no codes are given.
+    column with more labels shuffles them.  ``df`` is read twice if no codes are given;
+    ``n_rows`` is then as for ``frequency_codes``.
     """
-    codes = materialize(codes if codes is not None else frequency_codes(df, cols), "label-codes")
+    codes = materialize(codes if codes is not None else frequency_codes(df, cols, n_rows), "label-codes")
     n_labels = label_counts(codes)
     out = df.withColumn("_row", F.monotonically_increasing_id())
     for i, c in enumerate(cols):

@@ -193,12 +193,26 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "pairwise") ->
     return spark.createDataFrame([(a, b, value(a, b)) for a, b in pairs], schema)
 
 
-def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Max, min, mean, sample variance and non-zero count per column, one scan."""
+def column_summary(df: DataFrame, cols: Sequence[str], n_rows: str | None = None) -> DataFrame:
+    """Max, min, mean, sample variance and non-zero count per column, one scan.
+
+    The column ``n_rows``, if named, says how many rows each row counts for.
+    The means then take a scan of their own, and variances are taken about them.
+    """
+    values = [F.col(c).cast("double") for c in cols]
+    if n_rows:
+        weights = [F.when(x.isNotNull(), F.col(n_rows)) for x in values]
+        counts = [F.sum(w) for w in weights]
+        means = df.agg(*[F.sum(w * x) / n for w, x, n in zip(weights, values, counts, strict=True)]).first()
+        stats = [
+            (F.first(F.lit(m).cast("double")), F.when(n > 1, F.sum(w * (x - F.lit(m)) * (x - F.lit(m))) / (n - 1)), F.coalesce(F.sum(F.when(x != 0, w)), F.lit(0)))
+            for w, x, n, m in zip(weights, values, counts, means, strict=True)
+        ]
+    else:
+        stats = [(F.avg(x), F.var_samp(x), F.count_if(x != 0)) for x in values]
     aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.max(x).alias(f"mx{i}"), F.min(x).alias(f"mn{i}"), F.avg(x).alias(f"av{i}"), F.var_samp(x).alias(f"vr{i}"), F.count_if(x != 0).alias(f"nz{i}")]
+    for i, (x, (mean, variance, nonzero)) in enumerate(zip(values, stats, strict=True)):
+        aggs += [F.max(x).alias(f"mx{i}"), F.min(x).alias(f"mn{i}"), mean.alias(f"av{i}"), variance.alias(f"vr{i}"), nonzero.alias(f"nz{i}")]
     wide = df.agg(*aggs)
     return long_form(
         wide,

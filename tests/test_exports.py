@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import glob
 
 import pytest
 
 from marquee.jobs import JOBS
+from marquee.operators.profiling import column_summary
 from marquee.plans import box_office, movies
 from marquee.sources.files import read_csv_typed
 from tests.compare import assert_same_rows
@@ -59,3 +61,26 @@ def test_feature_table_shuffles_nothing_after_the_title_join(spark, data_root):
     above = plan.split("= primaryTitle")[0]
     assert "Join LeftOuter" in above and "rightHint=(strategy=broadcast)" in above and "Aggregate" not in above
     assert plan.count("Relation [") == len(movies.ENCODED) + 2
+
+
+def test_feature_summary_counts_joined_rows_without_making_them(spark):
+    box = spark.createDataFrame([("A", f"S{i % 3}", i * 1000) for i in range(40)] + [("B", None, None), ("C", "S9", 5)], "title string, studio string, lifetime_gross bigint")
+    site = spark.createDataFrame(
+        [(f"t{i}", f"a {i}", "movie", i, 10, 1, i / 7, "R" if i % 2 else None, i, 3.5, "Drama", 2000 + i % 4, 1 + i % 5) for i in range(30)],
+        "imdbId string, title string, mediaType string, imdb_ratingCount int, imdb_bestRating int, imdb_worstRating int, imdb_averageRating double, contentRating string, "
+        "smallLensRatingCount bigint, smallLensRatingAvg double, genres string, releaseYear int, releaseMonth int",
+    )
+    catalog = spark.createDataFrame(
+        [(f"t{i}", "ABD"[i % 3], "Drama", i * 10, f"n{i % 6}", "actor", f"N{i % 7}", None if i % 4 else 90) for i in range(30)],
+        "tconst string, primaryTitle string, genres string, numVotes int, directors string, category string, primaryName string, runtimeMinutes int",
+    )
+    summary = movies.feature_summary(box, site, catalog)
+    assert "Join" not in summary._jdf.queryExecution().executedPlan().toString()
+    rows = movies.encode_features(movies.analysis_rows(box, site, catalog))
+    assert rows.count() == 10 * 40 + 10
+    expected = {r["column_name"]: r for r in column_summary(rows, list(movies.FEATURES)).collect()}
+    got = {r["column_name"]: r for r in summary.collect()}
+    assert got.keys() == expected.keys()
+    for name, row in got.items():
+        assert row["n_nonzero"] == expected[name]["n_nonzero"]
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(row[1:5], expected[name][1:5], strict=True))

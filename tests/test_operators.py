@@ -291,6 +291,19 @@ def test_cluster_quality_scores_rows_in_one_pass(spark):
     assert np.allclose([got[c][1] for c in (0, 1, 3, None)], [(a + b) / 2, 0, 0, (a + b) / 4])
 
 
+def test_rows_can_count_several_times(spark):
+    rows = [("b", 3.0, 2), ("a", 1.5, 2), ("c", None, 5), (None, 0.0, 1), ("a", 1e9, 1), ("d", -4.0, 3)]
+    once = spark.createDataFrame(rows, "c string, x double, n_rows bigint")
+    repeated = once.select("c", "x", F.explode(F.array_repeat(F.lit(1), F.col("n_rows").cast("int"))))
+    codes = [{tuple(r) for r in features.frequency_codes(df, ["c"], n).collect()} for df, n in ((once, "n_rows"), (repeated, None))]
+    assert codes[0] == codes[1]
+    got, expected = (profiling.column_summary(df, ["x"], n).first() for df, n in ((once, "n_rows"), (repeated, None)))
+    assert got["n_nonzero"] == expected["n_nonzero"] == 8
+    assert np.allclose(got[1:5], expected[1:5], rtol=1e-12)
+    nothing = profiling.column_summary(once.where("false"), ["x"], "n_rows").first()
+    assert tuple(nothing) == tuple(profiling.column_summary(once.where("false"), ["x"]).first()) == ("x", None, None, None, None, 0)
+
+
 def test_missing_counts_and_coercion(spark):
     df = spark.createDataFrame([("1", r"\N"), ("", "2.5"), (None, " 3 "), ("x", "1e2")], "a string, b string")
     missing = {r[0]: r[1] for r in profiling.missing_counts(df).collect()}
